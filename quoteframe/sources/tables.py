@@ -37,9 +37,10 @@ def month_of(date_col: Column) -> Column:
     return F.date_format(date_col, "yyyy-MM")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """Whether a table folder exists at ``path`` (an empty table counts)."""
     try:
-        spark.read.format("parquet").load(path).schema
+        spark.read.schema(schema).parquet(path)
         return True
     except AnalysisException:
         return False
@@ -57,7 +58,7 @@ class MonthlyTable:
         self._stage_count = 0
 
     def exists(self) -> bool:
-        return table_exists(self.spark, self.path)
+        return table_exists(self.spark, self.path, self._stored_schema())
 
     def _stored_schema(self) -> T.StructType:
         return T.StructType(self.schema.fields + [T.StructField(PARTITION_COLUMN, T.StringType())])
