@@ -116,43 +116,62 @@ def valid_entries_sql(entries_col: str) -> str:
     return f"filter({entries_col}, e -> e.date_str != '' AND e.fields IS NOT NULL)"
 
 
-def _num_sql(fields: str, name: str, pattern: str, cast: str) -> tuple[str, str, str]:
-    """(value, is_bad, reason) SQL for one bar member under the typing rules."""
-    present = f"map_contains_key({fields}, '{name}')"
-    text = f"try_element_at({fields}, '{name}')"
-    parsed = f"try_cast({text} AS {cast})"
-    if cast == "DOUBLE":
-        good = f"({text} RLIKE '{pattern}' AND abs({parsed}) <= 1.7976931348623157E308)"
-    else:
-        good = f"({text} RLIKE '{pattern}' AND {parsed} IS NOT NULL)"
-    zero = "CAST(0 AS DOUBLE)" if cast == "DOUBLE" else "CAST(0 AS BIGINT)"
-    value = f"CASE WHEN NOT {present} THEN {zero} WHEN {good} THEN {parsed} END"
-    bad = f"({present} AND coalesce(NOT {good}, true))"
-    return value, bad, f"'bad {name}'"
-
-
-def typed_entry_sql(entry: str, rank: str, symbol: str) -> str:
-    """SQL building one typed bar struct from an entry struct and its 1-based rank."""
-    fields = f"{entry}.fields"
-    parts = [f"'rank', {rank}", f"'date_str', {entry}.date_str"]
-    date_val = f"CASE WHEN {entry}.date_str RLIKE '{DATE_PATTERN}' THEN try_to_date({entry}.date_str, 'yyyy-MM-dd') END"
-    parts.append(f"'date', {date_val}")
-    bads = [(f"({date_val} IS NULL)", "'bad date'")]
+def _texts_sql(kept: str) -> str:
+    """Stage 1: per entry, the date key and each bar member's text and presence."""
+    parts = [f"'date_str', e.date_str"]
     for column, name in BAR_FIELDS:
+        parts.append(f"'{column}_t', try_element_at(e.fields, '{name}')")
+        parts.append(f"'{column}_p', map_contains_key(e.fields, '{name}')")
+    return f"transform({kept}, e -> named_struct({', '.join(parts)}))"
+
+
+def _parsed_sql(texts: str) -> str:
+    """Stage 2: parse each text once (null unless it matches its pattern)."""
+    parts = [
+        "'date_str', t.date_str",
+        f"'date', CASE WHEN t.date_str RLIKE '{DATE_PATTERN}' THEN try_to_date(t.date_str, 'yyyy-MM-dd') END",
+    ]
+    for column, _ in BAR_FIELDS:
         if column == "volume":
-            value, bad, reason = _num_sql(fields, name, INTEGER_PATTERN, "BIGINT")
+            parsed = f"CASE WHEN t.{column}_t RLIKE '{INTEGER_PATTERN}' THEN try_cast(t.{column}_t AS BIGINT) END"
         else:
-            value, bad, reason = _num_sql(fields, name, DECIMAL_PATTERN, "DOUBLE")
-        parts.append(f"'{column}', {value}")
-        bads.append((bad, reason))
-    bads.append((f"(char_length({symbol}) > {MAX_SYMBOL_LENGTH})", "'symbol too long'"))
-    is_bad = " OR ".join(b for b, _ in bads)
-    reason = "concat_ws('; ', " + ", ".join(f"CASE WHEN {b} THEN {r} END" for b, r in bads) + ")"
-    parts.append(f"'is_bad', {is_bad}")
-    parts.append(f"'bad_reason', CASE WHEN {is_bad} THEN {reason} END")
-    return "named_struct(" + ", ".join(parts) + ")"
+            parsed = f"CASE WHEN t.{column}_t RLIKE '{DECIMAL_PATTERN}' THEN try_cast(t.{column}_t AS DOUBLE) END"
+        parts.append(f"'{column}_v', {parsed}")
+        parts.append(f"'{column}_p', t.{column}_p")
+    return f"transform({texts}, t -> named_struct({', '.join(parts)}))"
+
+
+def _checked_sql(parsed: str, symbol: str) -> str:
+    """Stage 3: final values (missing -> 0, bad -> null) and one flag per rule."""
+    parts = ["'date_str', v.date_str", "'date', v.date", "'bad_date', v.date IS NULL"]
+    for column, _ in BAR_FIELDS:
+        if column == "volume":
+            good = f"v.{column}_v"
+            zero = "CAST(0 AS BIGINT)"
+        else:
+            good = f"CASE WHEN abs(v.{column}_v) <= 1.7976931348623157E308 THEN v.{column}_v END"
+            zero = "CAST(0 AS DOUBLE)"
+        parts.append(f"'{column}', CASE WHEN NOT v.{column}_p THEN {zero} ELSE {good} END")
+    parts.append(f"'bad_symbol', char_length({symbol}) > {MAX_SYMBOL_LENGTH}")
+    return f"transform({parsed}, v -> named_struct({', '.join(parts)}))"
 
 
 def typed_entries_sql(kept_col: str, symbol_col: str) -> str:
-    """SQL typing every kept entry: ``array<struct<rank, date_str, date, open..volume, is_bad, bad_reason>>``."""
-    return f"transform({kept_col}, (e, i) -> {typed_entry_sql('e', 'i + 1', symbol_col)})"
+    """SQL typing every kept entry: ``array<struct<rank, date_str, date, open..volume, is_bad, bad_reason>>``.
+
+    A missing member loads as 0. A present member must match its pattern
+    (and a price must be finite); otherwise the value is null and the row is
+    bad. A date key that is not a real ``yyyy-MM-dd`` date, or a symbol over
+    the key length, also makes the row bad. The work is staged so that each
+    lookup, pattern match and cast runs once per member.
+    """
+    checked = _checked_sql(_parsed_sql(_texts_sql(kept_col)), symbol_col)
+    flags = [("c.bad_date", "'bad date'")]
+    flags += [(f"(c.{column} IS NULL)", f"'bad {name}'") for column, name in BAR_FIELDS]
+    flags.append(("c.bad_symbol", "'symbol too long'"))
+    is_bad = "(" + " OR ".join(f for f, _ in flags) + ")"
+    reason = "concat_ws('; ', " + ", ".join(f"CASE WHEN {f} THEN {r} END" for f, r in flags) + ")"
+    parts = ["'rank', i + 1", "'date_str', c.date_str", "'date', c.date"]
+    parts += [f"'{column}', c.{column}" for column, _ in BAR_FIELDS]
+    parts += [f"'is_bad', {is_bad}", f"'bad_reason', CASE WHEN {is_bad} THEN {reason} END"]
+    return f"transform({checked}, (c, i) -> named_struct({', '.join(parts)}))"

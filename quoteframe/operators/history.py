@@ -172,3 +172,73 @@ def history_integrity(history: DataFrame) -> DataFrame:
     )
     bad = v.where(~F.col("_nonempty")).select("scd_id", *KEY, F.lit("bad_interval").alias("problem"))
     return many_open.unionByName(overlap).unionByName(bad)
+
+
+# Reference SQL (DuckDB) for the open versions of the history.
+CURRENT_VERSIONS_SQL = """
+SELECT DISTINCT scd_id, date, symbol, moving_avg_7d, rsi_14d, valid_from
+FROM calc_history WHERE valid_to IS NULL
+"""
+
+# Reference SQL (DuckDB) for the versions current at 2026-05-10 12:00.
+HISTORY_AS_OF_SQL = """
+SELECT DISTINCT scd_id, date, symbol, moving_avg_7d, rsi_14d
+FROM calc_history
+WHERE valid_from <= TIMESTAMP '2026-05-10 12:00:00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2026-05-10 12:00:00')
+"""
+
+# Reference SQL (DuckDB) for versions opened or closed in (2026-04-20, 2026-05-16 12:00].
+HISTORY_CHANGES_BETWEEN_SQL = """
+WITH v AS (SELECT DISTINCT * FROM calc_history)
+SELECT scd_id, 'opened' AS event, date, symbol, valid_from AS at FROM v
+WHERE valid_from > TIMESTAMP '2026-04-20 00:00:00' AND valid_from <= TIMESTAMP '2026-05-16 12:00:00'
+UNION ALL
+SELECT scd_id, 'closed' AS event, date, symbol, valid_to AS at FROM v
+WHERE valid_to > TIMESTAMP '2026-04-20 00:00:00' AND valid_to <= TIMESTAMP '2026-05-16 12:00:00'
+"""
+
+# Reference SQL (DuckDB) for broken version chains, by direct pairwise comparison.
+HISTORY_INTEGRITY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM calc_history),
+e AS (SELECT *, coalesce(valid_to, TIMESTAMP '9999-12-31') AS end_at,
+             valid_to IS NULL OR valid_to > valid_from AS nonempty FROM v)
+SELECT scd_id, date, symbol, 'many_open' AS problem FROM e a
+WHERE valid_to IS NULL AND EXISTS (
+  SELECT 1 FROM e b WHERE b.date = a.date AND b.symbol = a.symbol AND b.valid_to IS NULL AND b.scd_id <> a.scd_id)
+UNION ALL
+SELECT scd_id, date, symbol, 'overlap' FROM e a
+WHERE nonempty AND EXISTS (
+  SELECT 1 FROM e b WHERE b.date = a.date AND b.symbol = a.symbol AND b.scd_id <> a.scd_id AND b.nonempty
+    AND a.valid_from < b.end_at AND b.valid_from < a.end_at)
+UNION ALL
+SELECT scd_id, date, symbol, 'bad_interval' FROM e WHERE NOT nonempty
+"""
+
+
+def _with_current(body: str) -> str:
+    from quoteframe.operators.indicators import STOCK_INDICATORS_SQL
+
+    return f"WITH cur AS ({STOCK_INDICATORS_SQL}), o AS (SELECT DISTINCT * FROM calc_history WHERE valid_to IS NULL) {body}"
+
+
+# Reference SQL (DuckDB) for open versions whose key left the indicator table.
+SNAPSHOT_HARD_DELETE_SQL = _with_current(
+    "SELECT o.scd_id, o.date, o.symbol, TIMESTAMP '2026-06-01 02:15:00' AS valid_to FROM o "
+    "WHERE NOT EXISTS (SELECT 1 FROM cur WHERE cur.date = o.date AND cur.symbol = o.symbol)"
+)
+
+# Reference SQL (DuckDB) for open versions whose values differ from the indicators.
+SNAPSHOT_CHANGE_SQL = _with_current(
+    "SELECT o.scd_id, o.date, o.symbol, o.moving_avg_7d AS old_moving_avg_7d, o.rsi_14d AS old_rsi_14d, "
+    "cur.moving_avg_7d AS new_moving_avg_7d, cur.rsi_14d AS new_rsi_14d "
+    "FROM o JOIN cur ON cur.date = o.date AND cur.symbol = o.symbol "
+    "WHERE o.moving_avg_7d IS DISTINCT FROM cur.moving_avg_7d OR o.rsi_14d IS DISTINCT FROM cur.rsi_14d"
+)
+
+# Reference SQL (DuckDB) for the versions a run at 2026-06-01 02:15 opens.
+SNAPSHOT_INSERT_SQL = _with_current(
+    "SELECT cur.date, cur.symbol, cur.moving_avg_7d, cur.rsi_14d, TIMESTAMP '2026-06-01 02:15:00' AS valid_from "
+    "FROM cur WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.date = cur.date AND o.symbol = cur.symbol "
+    "AND o.moving_avg_7d IS NOT DISTINCT FROM cur.moving_avg_7d AND o.rsi_14d IS NOT DISTINCT FROM cur.rsi_14d)"
+)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteframe.operators.indicators import INDICATOR_JOIN_SQL, STOCK_INDICATORS_SQL
+
 INDICATOR_COLUMNS = ["date", "symbol", "moving_avg_7d", "rsi_14d"]
 
 # The checks configured for the indicator table: not-null on each column and
@@ -63,3 +65,42 @@ def price_key_check(prices: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"), F.countDistinct(row).alias("n_distinct")
     )
     return counts.where(F.col("n_rows") > 1)
+
+
+
+_NULL_COUNTS = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failures FROM v" for c in INDICATOR_COLUMNS
+)
+_REPEATED_PAIRS = (
+    "SELECT date, symbol, count(*) AS n_records FROM v "
+    "WHERE date IS NOT NULL AND symbol IS NOT NULL GROUP BY date, symbol HAVING count(*) > 1"
+)
+
+# Reference SQL (DuckDB) for null counts per column of the published view.
+CHECK_NOT_NULL_SQL = f"WITH v AS ({INDICATOR_JOIN_SQL}) SELECT column_name, failures, failures = 0 AS passed FROM ({_NULL_COUNTS})"
+
+# Reference SQL (DuckDB) for repeated (date, symbol) pairs of the published view.
+CHECK_UNIQUE_SQL = f"WITH v AS ({INDICATOR_JOIN_SQL}) {_REPEATED_PAIRS}"
+
+# Reference SQL (DuckDB) for repeated dates of the published view.
+CHECK_UNIQUE_DATE_SQL = (
+    f"WITH v AS ({INDICATOR_JOIN_SQL}) "
+    "SELECT date, count(*) AS n_records FROM v WHERE date IS NOT NULL GROUP BY date HAVING count(*) > 1"
+)
+
+# Reference SQL (DuckDB) for the check report and gate over the indicator table.
+QUALITY_GATE_SQL = (
+    f"WITH v AS ({STOCK_INDICATORS_SQL}), checks AS ("
+    f"SELECT 'not_null' AS check_name, column_name AS column_names, failures FROM ({_NULL_COUNTS}) "
+    f"UNION ALL SELECT 'unique', 'date,symbol', count(*) FROM ({_REPEATED_PAIRS})) "
+    "SELECT check_name, column_names, failures, failures = 0 AS passed, "
+    "bool_and(failures = 0) OVER () AS gate_passed FROM checks"
+)
+
+# Reference SQL (DuckDB) for price keys stored more than once.
+PRICE_KEY_CHECK_SQL = """
+SELECT date, symbol, count(*) AS n_rows,
+       count(DISTINCT [CAST(open AS VARCHAR), CAST(high AS VARCHAR), CAST(low AS VARCHAR), CAST(close AS VARCHAR),
+                       CAST(volume AS VARCHAR), CAST(date AS VARCHAR), symbol]) AS n_distinct
+FROM stock_prices GROUP BY date, symbol HAVING count(*) > 1
+"""
