@@ -50,7 +50,8 @@ def duckdb_rows(base_dir: str, sql: str, columns: list[str]):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
+    names = ', '.join(f'"{c}"' for c in columns)
+    rel = con.execute(f"SELECT {names} FROM ({sql})")
     rows = [tuple(r) for r in rel.fetchall()]
     con.close()
     return rows
