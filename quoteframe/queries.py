@@ -372,3 +372,63 @@ def analytics_build(spark: SparkSession, base_dir: str) -> DataFrame:
         initial_history=_t(spark, base_dir, "calc_history"),
     )
     return AN.history_table(spark, out.history).read()
+
+
+# ------------------------------------------------------------------ streams
+
+PAYLOAD_FILE = "quote_payloads.parquet"
+
+
+def _payload_stream(spark: SparkSession, base_dir: str):
+    from quoteframe.streaming import payload_stream as PS
+
+    return PS.read_payload_stream(spark, base_dir, glob=PAYLOAD_FILE)
+
+
+def incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the landed payloads into the price table, one upsert per micro-batch."""
+    from quoteframe.streaming import payload_stream as PS
+
+    work = work_dir(spark, "incremental_ingest")
+    query = PS.start_price_stream(
+        spark, _payload_stream(spark, base_dir), f"{work}/stock_prices", f"{work}/checkpoint", work,
+        initial_prices=_t(spark, base_dir, "stock_prices"),
+    )
+    query.awaitTermination()
+    return PS.prices_of(spark, f"{work}/stock_prices")
+
+
+def indicators_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the indicator table current while payloads stream into the price table."""
+    from quoteframe.streaming import payload_stream as PS
+
+    work = work_dir(spark, "indicators_stream")
+    query = PS.start_price_stream(
+        spark, _payload_stream(spark, base_dir), f"{work}/stock_prices", f"{work}/checkpoint", work,
+        initial_prices=_t(spark, base_dir, "stock_prices"), indicators_path=f"{work}/indicators",
+    )
+    query.awaitTermination()
+    return INC.indicator_table(spark, f"{work}/indicators").read()
+
+
+def payload_status_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running fetch counts per symbol and status, as payloads land."""
+    from quoteframe.streaming import payload_stream as PS
+
+    work = work_dir(spark, "payload_status_stream")
+    query = PS.start_status_counts(spark, _payload_stream(spark, base_dir), f"{work}/counts", f"{work}/checkpoint")
+    query.awaitTermination()
+    return PS.latest_counts(spark, f"{work}/counts")
+
+
+def forecast_refresh_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refit and upsert forecasts of symbols with new fetches, as payloads stream in."""
+    from quoteframe.streaming import payload_stream as PS
+
+    work = work_dir(spark, "forecast_refresh_stream")
+    query = PS.start_forecast_stream(
+        spark, _payload_stream(spark, base_dir), f"{work}/predicted_prices", f"{work}/checkpoint", work,
+        initial_forecasts=_t(spark, base_dir, "predicted_prices"),
+    )
+    query.awaitTermination()
+    return PS.forecasts_of(spark, f"{work}/predicted_prices")
