@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteframe import schemas
-from quoteframe.operators.payloads import decode_fetches
+from quoteframe.operators.payloads import decode_fetches, explode_array
 
 BAR_COLUMNS = ["rank", "date", "open", "high", "low", "close", "volume", "is_bad", "bad_reason"]
 
 
-def explode_typed(fetches: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per typed bar of each decoded fetch."""
-    rows = fetches.select("fetch_id", "symbol", *extra, F.explode("typed").alias("t"))
-    return rows.select("fetch_id", "symbol", *extra, *[F.col(f"t.{c}").alias(c) for c in BAR_COLUMNS + ["date_str"]])
+def explode_typed(fetches: DataFrame, extra: tuple[str, ...] = (), only_accepted: bool = False) -> DataFrame:
+    """One row per typed bar of each decoded fetch (of accepted fetches only, if asked)."""
+    if only_accepted:
+        fetches = fetches.withColumn("_typed", F.when(F.col("accepted"), F.col("typed")))
+    else:
+        fetches = fetches.withColumn("_typed", F.col("typed"))
+    rows = explode_array(fetches, "_typed", ["fetch_id", "symbol", *extra])
+    return rows.select("fetch_id", "symbol", *extra, *[F.col(f"e.{c}").alias(c) for c in BAR_COLUMNS + ["date_str"]])
 
 
 def typed_bars(payloads: DataFrame) -> DataFrame:
@@ -30,14 +34,14 @@ def typed_bars(payloads: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["fetch_id", "rank"])
 
 
-def validation(fetches: DataFrame) -> DataFrame:
-    """Per decoded fetch with kept rows: row and bad-row counts and the verdict."""
-    return fetches.where(F.col("n_rows") > 0).select("fetch_id", "symbol", "n_rows", "n_bad", "accepted")
-
-
 def symbol_validation(payloads: DataFrame) -> DataFrame:
-    """Accept or reject each fetch as a whole; one bad row rejects the fetch's batch."""
-    return validation(decode_fetches(payloads)).dropDuplicates(["fetch_id"])
+    """Accept or reject each fetch as a whole; one bad row rejects the fetch's batch.
+
+    One row per fetch with kept rows; the filter runs after the per-fetch
+    de-duplication so it is not pushed into the decoding.
+    """
+    fetches = decode_fetches(payloads).select("fetch_id", "symbol", "n_rows", "n_bad", "accepted")
+    return fetches.dropDuplicates(["fetch_id"]).where(F.col("n_rows") > 0)
 
 
 def quarantine_rows(fetches: DataFrame) -> DataFrame:
@@ -64,8 +68,7 @@ def reduce_latest(bars: DataFrame) -> DataFrame:
 
 def accepted_bars(fetches: DataFrame) -> DataFrame:
     """Typed bars of accepted fetches with their fetch's time, before any reduction."""
-    accepted = fetches.where("accepted")
-    return explode_typed(accepted, extra=("fetched_at",))
+    return explode_typed(fetches, extra=("fetched_at",), only_accepted=True)
 
 
 def latest_bars(payloads: DataFrame) -> DataFrame:

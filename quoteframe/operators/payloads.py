@@ -8,11 +8,18 @@ Later operators explode or aggregate that compact result.
 A re-delivered file repeats a whole payload row. Rather than shuffling raw
 payload text to drop the copies, operators drop them after decoding, on the
 small per-fetch or per-entry rows.
+
+The decoded columns are expensive expressions, so operators never filter on
+them directly: Spark would copy the whole expression into the pushed-down
+predicate and parse every payload again. Arrays are exploded with the
+``_outer`` generators (a plain ``explode`` infers a ``size(...) > 0`` filter
+that is pushed down the same way) and filtered on the generated column, and
+fetch-level filters run after an aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteframe.functions import series as S
@@ -43,6 +50,19 @@ def _kept_sql(valid: str, cap: int | None, order: str) -> str:
     return f"transform(concat({newest}, {others}), x -> x.e)"
 
 
+def spread_over_cores(payloads: DataFrame) -> DataFrame:
+    """Round-robin a payload table that arrives in fewer splits than there are cores.
+
+    Decoding is CPU-bound and row-local, so a handful of large input splits
+    would leave most cores idle. With many landed files (the usual case on a
+    cluster) the input already has enough splits and nothing is shuffled.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < cores:
+        return payloads.repartition(cores)
+    return payloads
+
+
 def decode_fetches(payloads: DataFrame, cap: int | None = S.DEFAULT_ENTRY_CAP, order: str = DOCUMENT_ORDER) -> DataFrame:
     """One row per landed payload row with everything a loader derives from it.
 
@@ -60,11 +80,12 @@ def decode_fetches(payloads: DataFrame, cap: int | None = S.DEFAULT_ENTRY_CAP, o
     """
     in_range = F.col("http_status").between(200, 399)
     df = payloads.select("fetch_id", "symbol", "fetched_at", "landed_at", "http_status", "payload")
+    if not df.isStreaming:
+        df = spread_over_cores(df)
     df = df.withColumn("_series", F.when(in_range, S.series_map(F.col("payload"))))
     df = df.withColumn("entries", F.expr(S.entries_sql("_series")))
     df = df.withColumn("_valid", F.expr(S.valid_entries_sql("entries")))
-    df = df.withColumn("n_valid", F.coalesce(F.size("_valid"), F.lit(0)).cast("long"))
-    df = df.withColumn("n_valid", F.when(F.col("_valid").isNull(), F.lit(0).cast("long")).otherwise(F.col("n_valid")))
+    df = df.withColumn("n_valid", F.when(F.col("_valid").isNull(), F.lit(0)).otherwise(F.size("_valid")).cast("long"))
     df = df.withColumn(
         "status", S.fetch_status(F.col("http_status"), F.col("payload"), F.col("_series"), F.col("n_valid"))
     )
@@ -86,10 +107,23 @@ def payload_status(payloads: DataFrame) -> DataFrame:
     return fetches.dropDuplicates(["fetch_id"])
 
 
+def explode_array(df: DataFrame, array: str, keep: list[str], pos: bool = False) -> DataFrame:
+    """Rows of ``keep`` with each element ``e`` (and its 0-based ``pos``) of a decoded array.
+
+    Null or empty arrays give no rows. The outer generator plus a filter on
+    the generated column keeps Spark from re-evaluating the array expression
+    in an inferred, pushed-down ``size(array) > 0`` predicate.
+    """
+    if pos:
+        rows = df.select(*keep, F.posexplode_outer(array).alias("pos", "e"))
+        return rows.where(F.col("pos").isNotNull())
+    rows = df.select(*keep, F.explode_outer(array).alias("e"))
+    return rows.where(F.col("e").isNotNull())
+
+
 def flatten_entries(payloads: DataFrame) -> DataFrame:
     """One row per entry of each usable fetch, valid or not, in document order."""
-    fetches = decode_fetches(payloads).where("usable")
-    rows = fetches.select("fetch_id", "symbol", F.posexplode("entries").alias("pos", "e"))
+    rows = explode_array(decode_fetches(payloads), "entries", ["fetch_id", "symbol"], pos=True)
     rows = rows.select(
         "fetch_id",
         "symbol",
@@ -103,7 +137,7 @@ def flatten_entries(payloads: DataFrame) -> DataFrame:
 
 def kept_entries(fetches: DataFrame) -> DataFrame:
     """Explode decoded fetches into their kept entries: ``fetch_id, symbol, rank, date_str, fields``."""
-    rows = fetches.where("usable").select("fetch_id", "symbol", F.posexplode("kept").alias("pos", "e"))
+    rows = explode_array(fetches, "kept", ["fetch_id", "symbol"], pos=True)
     return rows.select(
         "fetch_id",
         "symbol",
@@ -132,8 +166,9 @@ def skipped_symbols(tickers: DataFrame, payloads: DataFrame) -> DataFrame:
     fetches = payloads.select("symbol", "fetch_id").distinct().groupBy("symbol").agg(
         F.count("fetch_id").alias("n_fetches")
     )
-    delivered = decode_fetches(payloads).where(F.col("status") == "ok").select("symbol").distinct()
-    skipped = listed.join(delivered, "symbol", "left_anti")
+    status = decode_fetches(payloads).select("symbol", "status")
+    delivered = status.groupBy("symbol").agg(F.bool_or(F.col("status") == "ok").alias("_ok")).where("_ok")
+    skipped = listed.join(delivered.select("symbol"), "symbol", "left_anti")
     return skipped.join(fetches, "symbol", "left").select(
         "symbol", F.coalesce(F.col("n_fetches"), F.lit(0)).cast("long").alias("n_fetches")
     )
@@ -153,12 +188,11 @@ def symbols_per_day_approx(payloads: DataFrame, rsd: float = 0.01) -> DataFrame:
     HyperLogLog++ keeps a fixed-size sketch per day, so the cost does not
     grow with the number of symbols; ``rsd`` is its relative standard error.
     """
-    ok = payload_status(payloads).where(F.col("status") == "ok")
-    counts = ok.groupBy(F.to_date("fetched_at").alias("fetch_date")).agg(
-        F.approx_count_distinct("symbol", rsd).alias("n")
+    status = decode_fetches(payloads).select(F.to_date("fetched_at").alias("fetch_date"), "symbol", "status")
+    ok_symbol = F.when(F.col("status") == "ok", F.col("symbol"))
+    counts = status.groupBy("fetch_date").agg(
+        F.approx_count_distinct(ok_symbol, rsd).alias("n"), F.count_if(F.col("status") == "ok").alias("_n_ok")
     )
+    counts = counts.where(F.col("_n_ok") > 0)
     return counts.select("fetch_date", F.greatest(F.col("n"), F.lit(1)).cast("long").alias("n_symbols_approx"))
 
-
-def usable_with_records(fetches: DataFrame) -> Column:
-    return F.col("status") == "ok"

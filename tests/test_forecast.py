@@ -58,7 +58,7 @@ def test_fit_and_forecast_in_spark(spark):
     assert fits["CONST"].status == "flat" and fits["CONST"].phi_1 == 0.0 and fits["CONST"].sigma2 == 0.0
     assert fits["SHORT"].status == "too_short" and fits["SHORT"].phi_1 is None
     series = FC.latest_series(prices, ["symbol"])
-    out = FC.explode_forecasts(FC.with_forecasts(FC.fit_unique(series)), ["symbol"])
+    out = FC.explode_forecasts(FC.with_forecasts(FC.fit(series)), ["symbol"])
     got = {(r.symbol, r.step): (r.date, r.predicted) for r in out.collect()}
     assert ("SHORT", 1) not in got
     for k in range(1, 8):
