@@ -40,8 +40,13 @@ def symbol_validation(payloads: DataFrame) -> DataFrame:
     One row per fetch with kept rows; the filter runs after the per-fetch
     de-duplication so it is not pushed into the decoding.
     """
-    fetches = decode_fetches(payloads).select("fetch_id", "symbol", "n_rows", "n_bad", "accepted")
-    return fetches.dropDuplicates(["fetch_id"]).where(F.col("n_rows") > 0)
+    return validation(decode_fetches(payloads))
+
+
+def validation(fetches: DataFrame) -> DataFrame:
+    """Per decoded fetch with kept rows: row and bad-row counts and the verdict, each fetch once."""
+    rows = fetches.select("fetch_id", "symbol", "n_rows", "n_bad", "accepted")
+    return rows.dropDuplicates(["fetch_id"]).where(F.col("n_rows") > 0)
 
 
 def quarantine_rows(fetches: DataFrame) -> DataFrame:

@@ -58,6 +58,17 @@ def record_history(
     return table
 
 
+def run_checks(spark: SparkSession, indicators: DataFrame, report_path: str) -> tuple[DataFrame, bool]:
+    """Write the check report for ``indicators`` and return it with the gate verdict.
+
+    The report has one row per configured check, so reading the verdict back
+    to the driver is a bounded collect.
+    """
+    Q.quality_report(indicators).write.mode("errorifexists").parquet(report_path)
+    report = spark.read.parquet(report_path)
+    return report, bool(report.agg(F.bool_and("passed")).first()[0])
+
+
 @dataclass
 class AnalyticsOutputs:
     indicators: str
@@ -78,9 +89,7 @@ def analytics_build(
     out = AnalyticsOutputs(f"{work}/indicators", f"{work}/check_report", history_path, False)
     publish_views(spark, prices).write.mode("errorifexists").parquet(out.indicators)
     indicators = spark.read.parquet(out.indicators)
-    Q.quality_report(indicators).write.mode("errorifexists").parquet(out.report)
-    report = spark.read.parquet(out.report)
-    out.gate_passed = bool(report.agg(F.bool_and("passed")).first()[0])
+    _, out.gate_passed = run_checks(spark, indicators, out.report)
     table = history_table(spark, history_path)
     if initial_history is None:
         initial_history = spark.createDataFrame([], schemas.CALC_HISTORY)

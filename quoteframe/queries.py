@@ -99,7 +99,10 @@ def check_unique_date(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.quality_report(stock_indicators(spark, base_dir))
+    """Run the configured checks on the indicators and write the check report (the history gate)."""
+    work = work_dir(spark, "quality_gate")
+    report, _ = AN.run_checks(spark, stock_indicators(spark, base_dir), f"{work}/check_report")
+    return report
 
 
 def price_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,7 +133,11 @@ def typed_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def symbol_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return B.symbol_validation(_t(spark, base_dir, "quote_payloads"))
+    """Accept or reject each fetch as a whole, writing rejected fetches and bad rows to quarantine."""
+    work = work_dir(spark, "symbol_validation")
+    fetches = I.stage_fetches(_t(spark, base_dir, "quote_payloads"), f"{work}/fetches")
+    B.quarantine_rows(fetches).write.mode("errorifexists").parquet(f"{work}/quarantine")
+    return B.validation(fetches)
 
 
 def latest_bars(spark: SparkSession, base_dir: str) -> DataFrame:
