@@ -104,3 +104,50 @@ SELECT date, symbol, count(*) AS n_rows,
                        CAST(volume AS VARCHAR), CAST(date AS VARCHAR), symbol]) AS n_distinct
 FROM stock_prices GROUP BY date, symbol HAVING count(*) > 1
 """
+
+
+def price_gaps(prices: DataFrame) -> DataFrame:
+    """Per symbol, consecutive stored bars with weekdays missing between them.
+
+    A missing weekday is a trading halt, a holiday or a load that never
+    happened; the report lists ``prev_date``, ``date`` and the count of
+    Monday-to-Friday dates strictly between them. It runs over the distinct
+    bars with one window per symbol (a symbol holds at most one bar a day).
+    """
+    bars = prices.select("date", "symbol").repartition("symbol").dropDuplicates()
+    prev = F.lag("date").over(Window.partitionBy("symbol").orderBy("date"))
+    pairs = bars.withColumn("prev_date", prev).where(F.col("prev_date").isNotNull())
+    between = F.expr(
+        "CASE WHEN datediff(date, prev_date) > 1 THEN size(filter(sequence(date_add(prev_date, 1), "
+        "date_sub(date, 1)), d -> dayofweek(d) BETWEEN 2 AND 6)) ELSE 0 END"
+    )
+    gaps = pairs.withColumn("missing_weekdays", between.cast("long"))
+    return gaps.where(F.col("missing_weekdays") > 0).select("symbol", "prev_date", "date", "missing_weekdays")
+
+
+def zero_filled_bars(prices: DataFrame) -> DataFrame:
+    """Stored bars whose open, high, low and volume are all 0: the feed sent no such members."""
+    rows = prices.dropDuplicates()
+    zero = (F.col("open") == 0) & (F.col("high") == 0) & (F.col("low") == 0) & (F.col("volume") == 0)
+    return rows.where(zero).select("date", "symbol", "close")
+
+
+# Reference SQL (DuckDB) for missing weekdays between consecutive stored bars.
+PRICE_GAPS_SQL = """
+WITH bars AS (SELECT DISTINCT date, symbol FROM stock_prices),
+pairs AS (SELECT symbol, LAG(date) OVER (PARTITION BY symbol ORDER BY date) AS prev_date, date FROM bars),
+counted AS (
+  SELECT symbol, prev_date, date,
+         CASE WHEN date - prev_date > 1 THEN len(list_filter(
+           generate_series(CAST(prev_date AS TIMESTAMP) + INTERVAL 1 DAY, CAST(date AS TIMESTAMP) - INTERVAL 1 DAY, INTERVAL 1 DAY),
+           lambda d: dayofweek(d) BETWEEN 1 AND 5)) ELSE 0 END AS missing_weekdays
+  FROM pairs WHERE prev_date IS NOT NULL
+)
+SELECT symbol, prev_date, date, CAST(missing_weekdays AS BIGINT) AS missing_weekdays FROM counted WHERE missing_weekdays > 0
+"""
+
+# Reference SQL (DuckDB) for stored bars with open, high, low and volume all 0.
+ZERO_FILLED_BARS_SQL = """
+SELECT DISTINCT date, symbol, close FROM (SELECT DISTINCT * FROM stock_prices)
+WHERE open = 0 AND high = 0 AND low = 0 AND volume = 0
+"""

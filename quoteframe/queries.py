@@ -109,6 +109,16 @@ def price_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.price_key_check(_t(spark, base_dir, "stock_prices"))
 
 
+def price_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored bars with weekdays missing since the symbol's previous bar."""
+    return Q.price_gaps(_t(spark, base_dir, "stock_prices"))
+
+
+def zero_filled_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored bars whose open, high, low and volume were loaded as 0."""
+    return Q.zero_filled_bars(_t(spark, base_dir, "stock_prices"))
+
+
 # ------------------------------------------------------------------ payloads and bars
 
 

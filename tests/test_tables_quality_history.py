@@ -86,6 +86,8 @@ CHECK_QUERIES = [
     (Q.check_unique_date, QC.CHECK_UNIQUE_DATE_SQL),
     (Q.quality_gate, QC.QUALITY_GATE_SQL),
     (Q.price_key_check, QC.PRICE_KEY_CHECK_SQL),
+    (Q.price_gaps, QC.PRICE_GAPS_SQL),
+    (Q.zero_filled_bars, QC.ZERO_FILLED_BARS_SQL),
     (Q.current_versions, H.CURRENT_VERSIONS_SQL),
     (Q.history_as_of, H.HISTORY_AS_OF_SQL),
     (Q.history_changes_between, H.HISTORY_CHANGES_BETWEEN_SQL),
@@ -173,3 +175,9 @@ def test_stored_history_and_gate(spark):
     out = AN.analytics_build(spark, broken, f"{work}/history", T3, f"{work}/run3")
     assert not out.gate_passed
     assert_rows_equal(rows_of(AN.history_table(spark, out.history).read()), first)
+
+
+def test_price_gaps_counts_weekdays_only(spark):
+    rows = [bar("G", D(2024, 1, 5), 1.0), bar("G", D(2024, 1, 8), 1.0), bar("G", D(2024, 1, 11), 1.0), bar("G", D(2024, 1, 11), 1.0)]
+    got = rows_of(QC.price_gaps(spark.createDataFrame(rows, schemas.STOCK_PRICES)))
+    assert got == [("G", D(2024, 1, 8), D(2024, 1, 11), 2)]
