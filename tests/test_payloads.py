@@ -9,7 +9,7 @@ from quoteframe.operators import bars as B
 from quoteframe.operators import payloads as P
 from quoteframe.plans import ingest as I
 from quoteframe.session import work_dir
-from tests import payload_reference as R
+from tests import payload_rules as R
 from tests.compare import assert_rows_equal, rows_of
 
 T0 = dt.datetime(2024, 1, 6, 6, 0, 0)
