@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteframe import schemas
 from quoteframe.operators import bars as B
 from quoteframe.operators import forecast as FC
 from quoteframe.operators import history as H

@@ -55,7 +55,6 @@ class MonthlyTable:
         self.schema = schema
         self.date_col = date_col
         self.columns = [f.name for f in schema.fields]
-        self._stage_count = 0
 
     def exists(self) -> bool:
         return table_exists(self.spark, self.path, self._stored_schema())
