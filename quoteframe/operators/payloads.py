@@ -83,7 +83,7 @@ def decode_fetches(payloads: DataFrame, cap: int | None = S.DEFAULT_ENTRY_CAP, o
     if not df.isStreaming:
         df = spread_over_cores(df)
     df = df.withColumn("_series", F.when(in_range, S.series_map(F.col("payload"))))
-    df = df.withColumn("entries", F.expr(S.entries_sql("_series")))
+    df = df.withColumn("entries", F.expr(S.entries_sql("_series", "payload")))
     df = df.withColumn("_valid", F.expr(S.valid_entries_sql("entries")))
     df = df.withColumn("n_valid", F.when(F.col("_valid").isNull(), F.lit(0)).otherwise(F.size("_valid")).cast("long"))
     df = df.withColumn(
