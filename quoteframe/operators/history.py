@@ -36,11 +36,15 @@ def open_versions(history: DataFrame) -> DataFrame:
 
 
 def require_unique_keys(current: DataFrame, key: list[str] = KEY) -> None:
-    """Refuse a current table with null or repeated keys (one small aggregate)."""
-    nulls = current.where(" OR ".join(f"`{k}` IS NULL" for k in key)).limit(1).count()
-    repeats = current.groupBy(*key).count().where("count > 1").limit(1).count()
-    if nulls or repeats:
-        raise ValueError(f"current table has {'null' if nulls else 'repeated'} keys; refusing to snapshot")
+    """Refuse a current table with null or repeated keys (one aggregation job)."""
+    null_key = F.lit(False)
+    for k in key:
+        null_key = null_key | F.col(k).isNull()
+    counts = current.groupBy(*key).agg(F.count("*").alias("_n"), F.max(null_key).alias("_null"))
+    broken = counts.where((F.col("_n") > 1) | F.col("_null")).limit(1).collect()
+    if broken:
+        what = "null" if broken[0]["_null"] else "repeated"
+        raise ValueError(f"current table has {what} keys; refusing to snapshot")
 
 
 def _compare(history: DataFrame, current: DataFrame, key: list[str], check_cols: list[str]) -> DataFrame:

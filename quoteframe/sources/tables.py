@@ -100,14 +100,17 @@ class MonthlyTable:
         defaults to :func:`upsert`. Returns the number of months rewritten.
         """
         merge = merge or (lambda old, new: upsert(old, new, key))
-        batch = batch.select(*self.columns)
+        # Stage the batch once: it is read for its months and for the merge,
+        # and a staged copy survives the loss of the executors that built it.
+        batch.select(*self.columns).write.mode("errorifexists").parquet(f"{staging}/batch")
+        batch = self.spark.read.schema(self.schema).parquet(f"{staging}/batch")
         # The distinct months of a batch are bounded by the calendar, so
         # collecting them is cheap; they drive partition pruning on the read.
         months = [r[0] for r in batch.select(month_of(F.col(self.date_col))).distinct().collect()]
         if not months:
             return 0
         merged = merge(self.read_months(months), batch)
-        self.replace_months(merged, staging)
+        self.replace_months(merged, f"{staging}/merged")
         return len(months)
 
 
