@@ -26,6 +26,11 @@ CHECK_COLUMNS = ["moving_avg_7d", "rsi_14d"]
 HISTORY_COLUMNS = ["date", "symbol", "moving_avg_7d", "rsi_14d", "scd_id", "updated_at", "valid_from", "valid_to"]
 
 
+def ntz(t: dt.datetime):
+    """A timestamp_ntz literal, built from text so no session time zone applies."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def versions(history: DataFrame) -> DataFrame:
     """The distinct versions (rows repeating an ``scd_id`` are one version)."""
     return history.dropDuplicates(["scd_id"])
@@ -81,7 +86,7 @@ def snapshot_history(
 ) -> DataFrame:
     """The whole history after one snapshot run at ``as_of``."""
     cmp = _compare(history, current, key, check_cols)
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = ntz(as_of)
     closed_before = versions(history).where(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
     stays_open = cmp.where("_same").select(*HISTORY_COLUMNS)
     closing = cmp.where(F.col("scd_id").isNotNull() & ~F.col("_same")).withColumn("valid_to", ts).select(*HISTORY_COLUMNS)
@@ -90,7 +95,7 @@ def snapshot_history(
 
 
 def _added(cmp: DataFrame, as_of: dt.datetime, key: list[str], check_cols: list[str]) -> DataFrame:
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = ntz(as_of)
     rows = cmp.where(F.col("_in_current") & ~F.col("_key_has_same") & (F.col("_key_rank") == 1))
     return rows.select(
         *key,
@@ -122,12 +127,12 @@ def snapshot_change(history: DataFrame, current: DataFrame) -> DataFrame:
 def snapshot_hard_delete(history: DataFrame, current: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Open versions whose key left the current table, closed at ``as_of``."""
     gone = open_versions(history).join(current.select(*KEY).distinct(), KEY, "left_anti")
-    return gone.select("scd_id", *KEY, F.lit(as_of).cast("timestamp_ntz").alias("valid_to"))
+    return gone.select("scd_id", *KEY, ntz(as_of).alias("valid_to"))
 
 
 def history_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
     """The versions current at instant ``at``."""
-    t = F.lit(at).cast("timestamp_ntz")
+    t = ntz(at)
     live = versions(history).where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
     return live.select("scd_id", *KEY, *CHECK_COLUMNS)
 
@@ -138,7 +143,7 @@ def current_versions(history: DataFrame) -> DataFrame:
 
 def history_changes_between(history: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFrame:
     """Change feed: versions opened or closed in ``(t1, t2]``."""
-    lo, hi = F.lit(t1).cast("timestamp_ntz"), F.lit(t2).cast("timestamp_ntz")
+    lo, hi = ntz(t1), ntz(t2)
     v = versions(history)
     opened = v.where((F.col("valid_from") > lo) & (F.col("valid_from") <= hi)).select(
         "scd_id", F.lit("opened").alias("event"), *KEY, F.col("valid_from").alias("at")
@@ -159,7 +164,7 @@ def history_integrity(history: DataFrame) -> DataFrame:
     when the next start is before its end.
     """
     v = versions(history)
-    end = F.coalesce(F.col("valid_to"), F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz"))
+    end = F.coalesce(F.col("valid_to"), ntz(dt.datetime(9999, 12, 31)))
     nonempty = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
     key_w = Window.partitionBy(*KEY)
     ordered = key_w.orderBy("valid_from", "_end", "scd_id")

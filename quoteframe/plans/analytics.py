@@ -39,7 +39,7 @@ def publish_views(spark: SparkSession, prices: DataFrame) -> DataFrame:
 def history_changes(history: DataFrame, current: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Only the versions a snapshot run closes or opens (the change set)."""
     new_history = H.snapshot_history(history, current, as_of)
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = H.ntz(as_of)
     return new_history.where((F.col("valid_to") == ts) | (F.col("valid_from") == ts))
 
 

@@ -181,3 +181,15 @@ def test_price_gaps_counts_weekdays_only(spark):
     rows = [bar("G", D(2024, 1, 5), 1.0), bar("G", D(2024, 1, 8), 1.0), bar("G", D(2024, 1, 11), 1.0), bar("G", D(2024, 1, 11), 1.0)]
     got = rows_of(QC.price_gaps(spark.createDataFrame(rows, schemas.STOCK_PRICES)))
     assert got == [("G", D(2024, 1, 8), D(2024, 1, 11), 2)]
+
+
+def test_history_times_do_not_depend_on_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        history = spark.createDataFrame([], schemas.CALC_HISTORY)
+        rows = H.snapshot_history(history, _current(spark, 0, False), T1).collect()
+        assert {r.valid_from for r in rows} == {T1}
+        assert rows_of(H.history_as_of(spark.createDataFrame(rows, schemas.CALC_HISTORY), T1)) != []
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
