@@ -127,7 +127,7 @@ def upsert(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
     Keys compare exactly. Applying the same batch again changes nothing.
     """
     cols = target.columns
-    kept = target.join(batch.select(*key).distinct(), key, "left_anti")
+    kept = target.join(batch.select(*key).distinct(), key, "left_anti").select(*cols)
     return kept.unionByName(batch.select(*cols))
 
 
