@@ -147,3 +147,28 @@ def test_matches_reference_sql(spark, data_root, folder, query, sql):
     base = f"{data_root}/{folder}"
     df = query(spark, base)
     assert_rows_equal(rows_of(df), duckdb_rows(base, sql, df.columns))
+
+
+def test_fit_is_a_likelihood_maximum():
+    rng = np.random.default_rng(3)
+    series = [100 + np.cumsum(rng.normal(size=60)) for _ in range(40)] + [np.array(lcg_closes())]
+    diffs = [np.diff(s) for s in series]
+    x = np.array(diffs)
+    n = np.full(len(diffs), x.shape[1])
+    d = arima.lag_products(x, n, 5)
+    phi, _ = arima.fit_ar_exact(x, n)
+    # recover the partial autocorrelations of the fit by inverting Durbin-Levinson
+    r = np.zeros_like(phi)
+    a = phi.copy()
+    for k in range(4, -1, -1):
+        rk = a[:, k].copy()
+        r[:, k] = rk
+        if k:
+            prev = (a[:, :k] + rk[:, None] * a[:, :k][:, ::-1]) / (1 - rk[:, None] ** 2)
+            a = prev
+    base = arima.objective(r, d, n.astype(float))
+    for k in range(5):
+        for step in (1e-3, -1e-3):
+            moved = r.copy()
+            moved[:, k] += step
+            assert np.all(arima.objective(moved, d, n.astype(float)) >= base - 1e-9)
