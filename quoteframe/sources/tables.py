@@ -77,10 +77,6 @@ class MonthlyTable:
         self._write(rows, self.path, mode="errorifexists")
         return True
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table with ``rows`` (which must not be read from this table)."""
-        self._write(rows, self.path, mode="overwrite")
-
     def _write(self, rows: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
         out = rows.select(*self.columns).withColumn(PARTITION_COLUMN, month_of(F.col(self.date_col)))
         writer = out.repartition(PARTITION_COLUMN).write.mode(mode).partitionBy(PARTITION_COLUMN)
