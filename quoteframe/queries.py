@@ -59,26 +59,32 @@ def indicator_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def moving_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 7-row trailing mean of close per symbol, with the close it ends on."""
     return IND.moving_average(_t(spark, base_dir, "stock_prices"))
 
 
 def price_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per bar: the symbol's previous close and the rise and fall since then."""
     return IND.price_moves(_t(spark, base_dir, "stock_prices"))
 
 
 def rolling_gain_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 14-row sums of rises and falls per symbol that the RSI is built from."""
     return IND.rolling_gain_loss(_t(spark, base_dir, "stock_prices"))
 
 
 def indicators_date_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Indicators for April 2026 only, equal to those computed over each symbol's full history."""
     return IND.indicators_date_range(_t(spark, base_dir, "stock_prices"), RANGE_START, RANGE_END)
 
 
 def indicators_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol: its latest bar's close and indicators."""
     return IND.indicators_latest(_t(spark, base_dir, "stock_prices"))
 
 
 def rsi_breadth_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trading date: symbol count and approximate 10th, 50th and 90th RSI percentiles."""
     return IND.rsi_breadth_approx(stock_indicators(spark, base_dir))
 
 
@@ -86,14 +92,17 @@ def rsi_breadth_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null counts per column of the published indicator view; zero passes."""
     return Q.check_not_null(indicator_join(spark, base_dir))
 
 
 def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(date, symbol) pairs that occur more than once in the published indicator view."""
     return Q.check_unique(indicator_join(spark, base_dir), ["date", "symbol"])
 
 
 def check_unique_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dates that occur more than once in the published view (the check on date alone)."""
     return Q.check_unique(indicator_join(spark, base_dir), ["date"])
 
 
@@ -105,6 +114,7 @@ def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(date, symbol) keys stored more than once in the price table, with distinct-row counts."""
     return Q.price_key_check(_t(spark, base_dir, "stock_prices"))
 
 
@@ -122,22 +132,27 @@ def zero_filled_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def payload_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed fetch, once, with the reason it can or cannot be loaded."""
     return P.payload_status(_t(spark, base_dir, "quote_payloads"))
 
 
 def flatten_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per entry of each usable payload, valid or not, in document order."""
     return P.flatten_entries(_t(spark, base_dir, "quote_payloads"))
 
 
 def first_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each fetch's first 90 valid entries in document order, as the loader keeps them."""
     return P.first_entries(_t(spark, base_dir, "quote_payloads"))
 
 
 def records_per_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per fetch: valid entries delivered before the 90-entry cap (0 for unusable fetches)."""
     return P.records_per_symbol(_t(spark, base_dir, "quote_payloads"))
 
 
 def typed_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each kept entry typed as a daily bar and flagged when the loader would fail on it."""
     return B.typed_bars(_t(spark, base_dir, "quote_payloads"))
 
 
@@ -150,26 +165,32 @@ def symbol_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The upsert batch: accepted bars reduced to one per (date, symbol), latest fetch winning."""
     return B.latest_bars(_t(spark, base_dir, "quote_payloads"))
 
 
 def merge_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each upsert-batch row updates a stored price row or inserts a new one."""
     return B.merge_actions(latest_bars(spark, base_dir), _t(spark, base_dir, "stock_prices"))
 
 
 def skipped_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed symbols for which no fetch delivered a record, with their fetch counts."""
     return P.skipped_symbols(_t(spark, base_dir, "tickers"), _t(spark, base_dir, "quote_payloads"))
 
 
 def fetch_health_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetches and symbols per calendar day and fetch status."""
     return P.fetch_health_daily(_t(spark, base_dir, "quote_payloads"))
 
 
 def symbols_per_day_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct symbols with a usable fetch per calendar day."""
     return P.symbols_per_day_approx(_t(spark, base_dir, "quote_payloads"))
 
 
 def bar_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each daily bar changed across the accepted fetches that carried it."""
     return B.bar_revisions(_t(spark, base_dir, "quote_payloads"))
 
 
@@ -265,26 +286,32 @@ def upsert_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def arima_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol: ARIMA(5,1,0) coefficients fitted to its latest 60 closes, with the fit status."""
     return FC.arima_fit(_t(spark, base_dir, "stock_prices"))
 
 
 def arima_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seven recursive forecasts per symbol from fixed AR coefficients on the differenced closes."""
     return FC.arima_forecast(_t(spark, base_dir, "stock_prices"), FIXED_PHI)
 
 
 def forecast_ohlcv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seven-day forecasts of open, high, low, close and volume per symbol."""
     return FC.forecast_ohlcv(_t(spark, base_dir, "stock_prices"))
 
 
 def forecast_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol: its last date and the seven calendar dates its forecasts carry."""
     return FC.forecast_calendar(_t(spark, base_dir, "stock_prices"))
 
 
 def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol: error of stored forecasts against the closes that arrived."""
     return FC.forecast_accuracy(_t(spark, base_dir, "predicted_prices"), _t(spark, base_dir, "stock_prices"))
 
 
 def walk_forward_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecasts refitted at each of a symbol's latest 20 closes, beside the actual closes."""
     return FC.walk_forward_backtest(_t(spark, base_dir, "stock_prices"))
 
 
@@ -349,30 +376,37 @@ def snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_insert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The versions one history run at SNAPSHOT_AS_OF would open."""
     return H.snapshot_insert(_t(spark, base_dir, "calc_history"), _current(spark, base_dir), SNAPSHOT_AS_OF)
 
 
 def snapshot_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open versions whose indicator values differ from the current indicators."""
     return H.snapshot_change(_t(spark, base_dir, "calc_history"), _current(spark, base_dir))
 
 
 def snapshot_hard_delete(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open versions whose key left the indicator table, closed at SNAPSHOT_AS_OF."""
     return H.snapshot_hard_delete(_t(spark, base_dir, "calc_history"), _current(spark, base_dir), SNAPSHOT_AS_OF)
 
 
 def history_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The indicator versions that were current at HISTORY_AT."""
     return H.history_as_of(_t(spark, base_dir, "calc_history"), HISTORY_AT)
 
 
 def current_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The open versions of the indicator history."""
     return H.current_versions(_t(spark, base_dir, "calc_history"))
 
 
 def history_changes_between(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Versions opened or closed between CHANGES_FROM and CHANGES_TO."""
     return H.history_changes_between(_t(spark, base_dir, "calc_history"), CHANGES_FROM, CHANGES_TO)
 
 
 def history_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Broken version chains: several open versions, overlaps or empty intervals."""
     return H.history_integrity(_t(spark, base_dir, "calc_history"))
 
 
