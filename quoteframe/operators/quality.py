@@ -114,7 +114,7 @@ def price_gaps(prices: DataFrame) -> DataFrame:
     Monday-to-Friday dates strictly between them. It runs over the distinct
     bars with one window per symbol (a symbol holds at most one bar a day).
     """
-    bars = prices.select("date", "symbol").repartition("symbol").dropDuplicates()
+    bars = prices.select("date", "symbol").dropDuplicates()
     prev = F.lag("date").over(Window.partitionBy("symbol").orderBy("date"))
     pairs = bars.withColumn("prev_date", prev).where(F.col("prev_date").isNotNull())
     between = F.expr(
