@@ -33,10 +33,6 @@ CHANGES_FROM = dt.datetime(2026, 4, 20, 0, 0, 0)
 CHANGES_TO = dt.datetime(2026, 5, 16, 12, 0, 0)
 RANGE_START = dt.date(2026, 4, 1)
 RANGE_END = dt.date(2026, 4, 30)
-# The demonstration upsert: target rows before UPSERT_TARGET_END, batch rows
-# from UPSERT_BATCH_START on with 1 added to the close.
-UPSERT_TARGET_END = dt.date(2026, 5, 1)
-UPSERT_BATCH_START = dt.date(2026, 4, 15)
 # AR coefficients for the fixed-coefficient forecast.
 FIXED_PHI = [-0.201292, 0.094931, -0.033538, -0.030810, 0.185315]
 
@@ -246,42 +242,6 @@ def backfill_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ingest(spark, base_dir, "backfill_prices", cap=None)
 
 
-def _upsert_demo_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = _t(spark, base_dir, "stock_prices").dropDuplicates()
-    target = rows.where(F.col("date") < F.lit(UPSERT_TARGET_END))
-    batch = rows.where(F.col("date") >= F.lit(UPSERT_BATCH_START)).withColumn("close", F.col("close") + 1)
-    return target, batch
-
-
-def upsert_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert a batch of bars into a stored price table; all five measures replaced together."""
-    work = work_dir(spark, "upsert_prices")
-    target, batch = _upsert_demo_inputs(spark, base_dir)
-    table = I.load_batch(spark, batch, f"{work}/stock_prices", f"{work}/stage-prices", initial_prices=target)
-    return table.read()
-
-
-def indicators_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bring a stored indicator table up to date after an upsert, recomputing only affected rows."""
-    work = work_dir(spark, "indicators_incremental")
-    target, batch = _upsert_demo_inputs(spark, base_dir)
-    prices = I.price_table(spark, f"{work}/stock_prices")
-    prices.create_if_absent(target)
-    INC.build_indicator_table(spark, prices.read(), f"{work}/indicators")
-    out = INC.refresh_indicators(spark, batch, prices.path, f"{work}/indicators", f"{work}/run")
-    return INC.indicator_table(spark, out.indicators).read()
-
-
-def upsert_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert a batch of forecasts into the stored forecast table on (date, symbol)."""
-    work = work_dir(spark, "upsert_forecasts")
-    batch = FC.naive_forecast_batch(_t(spark, base_dir, "stock_prices"))
-    table = FJ.upsert_forecasts(
-        spark, batch, f"{work}/predicted_prices", f"{work}/stage", initial=_t(spark, base_dir, "predicted_prices")
-    )
-    return table.read()
-
-
 # ------------------------------------------------------------------ forecasts
 
 

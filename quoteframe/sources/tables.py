@@ -138,14 +138,3 @@ def upsert_latest(target: DataFrame, batch: DataFrame, key: list[str], order: li
     rank = F.struct(*[F.col(c).isNotNull().alias(f"_has_{c}") for c in order], *[F.col(c) for c in order])
     both = target.unionByName(batch.select(*cols))
     return both.groupBy(*key).agg(F.max_by(F.struct(*cols), rank).alias("_row")).select("_row.*")
-
-
-# Reference SQL (DuckDB) for the standard price upsert: target rows dated
-# before 2026-05-01, batch rows from 2026-04-15 on with 1 added to the close.
-UPSERT_PRICES_SQL = """
-WITH rows AS (SELECT DISTINCT * FROM stock_prices),
-target AS (SELECT * FROM rows WHERE date < DATE '2026-05-01'),
-batch AS (SELECT open, high, low, close + 1 AS close, volume, date, symbol FROM rows WHERE date >= DATE '2026-04-15')
-SELECT * FROM target WHERE NOT EXISTS (SELECT 1 FROM batch WHERE batch.date = target.date AND batch.symbol = target.symbol)
-UNION ALL SELECT * FROM batch
-"""

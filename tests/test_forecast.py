@@ -137,7 +137,6 @@ QUERIES_WITH_SQL = [
     (Q.arima_forecast, FC.ARIMA_FORECAST_SQL),
     (Q.forecast_calendar, FC.FORECAST_CALENDAR_SQL),
     (Q.forecast_accuracy, FC.FORECAST_ACCURACY_SQL),
-    (Q.upsert_forecasts, FC.UPSERT_FORECASTS_SQL),
 ]
 
 

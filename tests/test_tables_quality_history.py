@@ -51,13 +51,6 @@ def test_upsert_latest_keeps_newest_in_any_order(spark):
     assert rows_of(a.select("close")) == rows_of(b.select("close")) == [(3.0,)]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_upsert_prices_matches_reference_sql(spark, data_root, folder):
-    base = f"{data_root}/{folder}"
-    df = Q.upsert_prices(spark, base)
-    assert_rows_equal(rows_of(df), duckdb_rows(base, TB.UPSERT_PRICES_SQL, df.columns))
-
-
 def fixture_indicators(spark, extra=()):
     rows = [bar("AAA", d, c) for d, c, *_ in AAA]
     for sym, (closes, _, _) in SMALL.items():
@@ -193,3 +186,22 @@ def test_history_times_do_not_depend_on_session_time_zone(spark):
         assert rows_of(H.history_as_of(spark.createDataFrame(rows, schemas.CALC_HISTORY), T1)) != []
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_incremental_refresh_rewrites_only_affected_rows(spark):
+    from quoteframe.plans import incremental as INC
+
+    work = work_dir(spark, "test-refresh")
+    days = [d for d, *_ in AAA]
+    stored = [bar("AAA", d, c) for d, c, *_ in AAA] + [bar("BBB", d, 5.0 + i) for i, d in enumerate(days)]
+    prices = I.price_table(spark, f"{work}/prices")
+    prices.create_if_absent(spark.createDataFrame(stored, schemas.STOCK_PRICES))
+    INC.build_indicator_table(spark, prices.read(), f"{work}/indicators")
+    # AAA's close on its 4th day changes, and a new AAA bar arrives after the last one
+    batch = spark.createDataFrame([bar("AAA", days[3], 30.0), bar("AAA", D(2024, 1, 24), 22.0), bar("BBB", days[0], 5.0)], schemas.STOCK_PRICES)
+    out = INC.refresh_indicators(spark, batch, prices.path, f"{work}/indicators", f"{work}/run")
+    got = rows_of(INC.indicator_table(spark, out.indicators).read())
+    assert_rows_equal(got, rows_of(IND.stock_indicators(prices.read())), places=9)
+    rewritten = rows_of(spark.read.parquet(out.rewritten_rows))
+    assert {r[1] for r in rewritten} == {"AAA"}
+    assert min(r[0] for r in rewritten) == days[3]
