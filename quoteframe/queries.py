@@ -281,8 +281,17 @@ def _latest_fitted(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Seven-day close forecast per symbol from its latest usable fetch."""
-    rows = FC.run_forecast_rows(_latest_fitted(spark, base_dir))
+    """Seven-day close forecast per symbol from its latest usable fetch, with a fit status per symbol.
+
+    The fitted runs are written once; the per-symbol status table (why a
+    symbol has no forecast) and the forecast rows are both read from them.
+    """
+    work = work_dir(spark, "forecast_latest")
+    _latest_fitted(spark, base_dir).write.mode("errorifexists").parquet(f"{work}/runs")
+    fitted = spark.read.parquet(f"{work}/runs")
+    symbols = _t(spark, base_dir, "quote_payloads").select("symbol").distinct()
+    FC.fit_status(symbols, fitted).write.mode("errorifexists").parquet(f"{work}/fit_status")
+    rows = FC.run_forecast_rows(fitted)
     return rows.select("date", "symbol", "predicted_close", "step")
 
 
