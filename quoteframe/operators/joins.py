@@ -18,13 +18,13 @@ def keep_keys(df: DataFrame, keys: DataFrame, on: list[str], limit: int = BROADC
     """
     distinct = keys.select(*on).distinct()
     if distinct.limit(limit + 1).count() <= limit:
-        return df.join(F.broadcast(distinct), on, "left_semi")
-    return df.join(distinct, on, "left_semi")
+        return df.join(F.broadcast(distinct), on, "left_semi").select(*df.columns)
+    return df.join(distinct, on, "left_semi").select(*df.columns)
 
 
 def drop_keys(df: DataFrame, keys: DataFrame, on: list[str], limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Rows of ``df`` whose ``on`` values do not occur in ``keys`` (same size check)."""
     distinct = keys.select(*on).distinct()
     if distinct.limit(limit + 1).count() <= limit:
-        return df.join(F.broadcast(distinct), on, "left_anti")
-    return df.join(distinct, on, "left_anti")
+        return df.join(F.broadcast(distinct), on, "left_anti").select(*df.columns)
+    return df.join(distinct, on, "left_anti").select(*df.columns)
