@@ -79,7 +79,10 @@ class MonthlyTable:
 
     def _write(self, rows: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
         out = rows.select(*self.columns).withColumn(PARTITION_COLUMN, month_of(F.col(self.date_col)))
-        writer = out.repartition(PARTITION_COLUMN).write.mode(mode).partitionBy(PARTITION_COLUMN)
+        # Rebalance rather than repartition: rows of a month meet in few files,
+        # but adaptive execution may split a month that holds a large share of
+        # the rows over several tasks instead of writing it in one.
+        writer = out.hint("rebalance", PARTITION_COLUMN).write.mode(mode).partitionBy(PARTITION_COLUMN)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
