@@ -79,6 +79,11 @@ def indicators_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return IND.indicators_latest(_t(spark, base_dir, "stock_prices"))
 
 
+def rsi_signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bars where a symbol's RSI crosses above 70 (overbought) or below 30 (oversold)."""
+    return IND.rsi_signals(_t(spark, base_dir, "stock_prices"))
+
+
 def rsi_breadth_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per trading date: symbol count and approximate 10th, 50th and 90th RSI percentiles."""
     return IND.rsi_breadth_approx(stock_indicators(spark, base_dir))
