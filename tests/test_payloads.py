@@ -189,3 +189,11 @@ def test_ingest_replay_is_a_no_op(spark, data_root):
     audit = spark.read.parquet(f"{work}/run1/audit")
     assert quarantine.count() > 0
     assert audit.count() == payloads.select("fetch_id").distinct().count()
+
+
+def test_few_splits_are_spread_and_many_left_alone(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one = payload_df(spark, [("S", 200, EXAMPLE)]).coalesce(1)
+    assert P.spread_over_cores(one).rdd.getNumPartitions() == cores
+    many = one.repartition(cores + 2)
+    assert P.spread_over_cores(many) is many
