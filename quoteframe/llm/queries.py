@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteframe.llm.exact_dedup import exact_groups
+from quoteframe.llm.minhash_dedup import near_duplicates
 from quoteframe.llm.packing import pack_documents
+from quoteframe.llm.quality import score_documents
 from quoteframe.llm.sharding import assign_shards
 from quoteframe.llm.tables import corpus_table
 
 SHARDS = 40
+GOOD_SCORE = 0.7
+
+
+def _held_out(doc_id: Column) -> Column:
+    """A fixed quarter of the documents, whose labels are only for testing."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 4 == 2
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,3 +37,15 @@ def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as pieces of training sequences of at most 2048 tokens."""
     return pack_documents(corpus_table(spark, base_dir, "documents"), with_ids=False)
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document, its group of documents that share 85 % of their three-word shingles."""
+    return near_duplicates(corpus_table(spark, base_dir, "documents"), width=3, percent=85).drop("row")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labels that are not held out."""
+    labels = corpus_table(spark, base_dir, "labels").where(~_held_out(F.col("doc_id")))
+    scored = score_documents(corpus_table(spark, base_dir, "documents"), labels)
+    return scored.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
