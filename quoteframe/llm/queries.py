@@ -11,6 +11,7 @@ from quoteframe.llm.packing import pack_documents
 from quoteframe.llm.quality import score_documents
 from quoteframe.llm.sharding import assign_shards
 from quoteframe.llm.tables import corpus_table
+from quoteframe.llm.vector_dedup import near_vectors
 
 SHARDS = 40
 GOOD_SCORE = 0.7
@@ -49,3 +50,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = corpus_table(spark, base_dir, "labels").where(~_held_out(F.col("doc_id")))
     scored = score_documents(corpus_table(spark, base_dir, "documents"), labels)
     return scored.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every embedding, how many others of its label have a cosine of 0.98 or more, and its group."""
+    return near_vectors(corpus_table(spark, base_dir, "embeddings"), threshold=0.98)
