@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from quoteframe.llm.exact_dedup import exact_groups
 from quoteframe.llm.minhash_dedup import near_duplicates
 from quoteframe.llm.packing import pack_documents
+from quoteframe.llm.personal_data import KINDS, find_personal_data, span_text
 from quoteframe.llm.quality import score_documents
 from quoteframe.llm.sharding import assign_shards
 from quoteframe.llm.tables import corpus_table
+from quoteframe.llm.url_filter import Rule, judge_urls
 from quoteframe.llm.vector_dedup import near_vectors
 
 SHARDS = 40
 GOOD_SCORE = 0.7
+URL_RULES = [
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
 
 
 def _held_out(doc_id: Column) -> Column:
@@ -55,3 +64,18 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every embedding, how many others of its label have a cosine of 0.98 or more, and its group."""
     return near_vectors(corpus_table(spark, base_dir, "embeddings"), threshold=0.98)
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page's verdict by the url rules or, where none fits, by its host's place in the link graph."""
+    return judge_urls(corpus_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds mail addresses, IP addresses, card and phone numbers, and learned identifiers."""
+    found = find_personal_data(corpus_table(spark, base_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    order = F.array(*map(F.lit, KINDS))
+    place = lambda s: F.array_position(order, s["kind"])
+    both = F.array_sort(F.concat("base", "learned"), lambda a, b: F.when(place(a) != place(b), place(a) - place(b)).otherwise(F.signum(a["start"] - b["start"])).cast("int"))
+    return found.select("doc_id", *map(count, KINDS), F.sha2(span_text(F.col("base")).cast("binary"), 256).alias("base_sha256"), span_text(both).alias("spans"), F.size("learned").cast("long").alias("n_learned"))
