@@ -10,6 +10,7 @@ from quoteframe.llm.minhash_dedup import near_duplicates
 from quoteframe.llm.packing import pack_documents
 from quoteframe.llm.personal_data import KINDS, find_personal_data, span_text
 from quoteframe.llm.quality import score_documents
+from quoteframe.llm.repeated_passages import remove_repeats
 from quoteframe.llm.sharding import assign_shards
 from quoteframe.llm.tables import corpus_table
 from quoteframe.llm.url_filter import Rule, judge_urls
@@ -79,3 +80,8 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     place = lambda s: F.array_position(order, s["kind"])
     both = F.array_sort(F.concat("base", "learned"), lambda a, b: F.when(place(a) != place(b), place(a) - place(b)).otherwise(F.signum(a["start"] - b["start"])).cast("int"))
     return found.select("doc_id", *map(count, KINDS), F.sha2(span_text(F.col("base")).cast("binary"), 256).alias("base_sha256"), span_text(both).alias("spans"), F.size("learned").cast("long").alias("n_learned"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur again anywhere."""
+    return remove_repeats(corpus_table(spark, base_dir, "documents"), window=400, with_text=False)
