@@ -11,6 +11,7 @@ from quoteframe.llm.packing import pack_documents
 from quoteframe.llm.personal_data import KINDS, find_personal_data, span_text
 from quoteframe.llm.quality import score_documents
 from quoteframe.llm.repeated_passages import remove_repeats
+from quoteframe.llm.sampled_pieces import decode_pieces, encode_sampled
 from quoteframe.llm.sharding import assign_shards
 from quoteframe.llm.tables import corpus_table
 from quoteframe.llm.url_filter import Rule, judge_urls
@@ -85,3 +86,10 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur again anywhere."""
     return remove_repeats(corpus_table(spark, base_dir, "documents"), window=400, with_text=False)
+
+
+def sampled_segmentations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as sampled sentence pieces, and whether decoding gives back its text."""
+    encoded = encode_sampled(corpus_table(spark, base_dir, "documents"))
+    same = decode_pieces(F.col("pieces")).eqNullSafe(F.col("text"))
+    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", same.alias("lossless"))
