@@ -8,10 +8,14 @@ pair at the threshold less than once in a million. Every link is confirmed on
 the full shingle sets.
 
 Documents with equal sets are one class, so copies are never compared. Within a
-bucket, members are compared with its first member, not with each other. Where
-a bucket then still holds several groups, the members outside its largest group
-are compared with everything in the other groups. No link that joins two groups
-is left out, while a bucket of near copies costs one comparison per member.
+bucket, members are compared with one of them, drawn anew for each bucket, not
+with each other. Where a bucket then still holds several groups, the members
+outside its largest group look for links by their rarest shingles: whatever the
+order, two sets above the threshold share one of the first few. So no link that
+joins two groups is left out, a bucket of near copies costs one comparison per
+member, and a member with many words of its own costs next to nothing. Before
+full sets are read, a sketch with one bit for each coordinate rules out pairs
+that are far below the threshold.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ from quoteframe.operators.joins import keep_keys
 
 ROWS_PER_BAND = 5
 MISS_RATE = 1e-6
+SKETCH_BITS = 128
+RARITY_CLASSES = 1 << 18
 _CHUNK = 1 << 16
 
 
@@ -40,6 +46,17 @@ def bands_for(threshold: float) -> int:
     return 1 if threshold >= 1 else math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**ROWS_PER_BAND))
 
 
+def most_different_bits(threshold: float, bits: int) -> int:
+    """Bits in which two sketches may differ: a pair at the threshold exceeds this less often than the miss rate."""
+    differ, tail, n = (1 - threshold) / 2, 1.0, 0
+    while n < bits:
+        tail -= math.comb(bits, n) * differ**n * (1 - differ) ** (bits - n)
+        if tail < MISS_RATE / 10:
+            break
+        n += 1
+    return n
+
+
 def _rank(x: np.ndarray) -> np.ndarray:
     """The second permutation: a bijection of 32-bit integers."""
     x = (x ^ (x >> np.uint32(16))) * np.uint32(0x85EBCA6B)
@@ -72,6 +89,14 @@ def _band_keys(coordinates: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _sketches(coordinates: np.ndarray) -> np.ndarray:
+    """One bit for each of the first 128 coordinates, as two integers."""
+    bits = (mix(coordinates[:, :SKETCH_BITS].astype(np.uint64)) >> np.uint64(63)).astype(np.uint8)
+    padded = np.zeros((len(bits), SKETCH_BITS), dtype=np.uint8)
+    padded[:, : bits.shape[1]] = bits
+    return np.packbits(padded, axis=1).view(np.int64)
+
+
 def _hashed_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return with_row_ids(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "row")
 
@@ -88,22 +113,24 @@ def _sets_of(column: pa.ListArray, width: int) -> list[np.ndarray]:
 
 
 def _signed(rows: DataFrame, width: int, bands: int) -> DataFrame:
-    """row, doc_id, n_shingles, a 128-bit digest of the set, and a key for each band."""
+    """row, doc_id, n_shingles, a 128-bit digest of the set, a sketch, and a key for each band."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = _sets_of(batch.column(2), width)
             full = [i for i, s in enumerate(sets) if len(s)]
             keys = np.zeros((len(sets), bands), dtype=np.int64)
+            sketches = np.zeros((len(sets), 2), dtype=np.int64)
             if full:
-                keys[full] = _band_keys(signatures([sets[i] for i in full], bands * ROWS_PER_BAND))
+                coordinates = signatures([sets[i] for i in full], bands * ROWS_PER_BAND)
+                keys[full], sketches[full] = _band_keys(coordinates), _sketches(coordinates)
             digests = [np.array([mix(s + np.uint64(c)).sum(dtype=np.uint64) for s in sets], dtype=np.uint64) for c in (1, 2)]
-            columns = [*batch.columns[:2], pa.array([len(s) for s in sets], pa.int64()), *(pa.array(d.view(np.int64)) for d in digests), _lists(list(keys))]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_shingles", "digest_a", "digest_b", "bands"])
+            columns = [*batch.columns[:2], pa.array([len(s) for s in sets], pa.int64()), *(pa.array(d.view(np.int64)) for d in digests), *map(pa.array, sketches.T.copy()), _lists(list(keys))]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_shingles", "digest_a", "digest_b", "sketch_a", "sketch_b", "bands"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     words = rows.select("row", "doc_id", word_hashes(F.col("text")).alias("words"))
-    return words.mapInArrow(sign, f"row long, doc_id {kind}, n_shingles long, digest_a long, digest_b long, bands array<long>")
+    return words.mapInArrow(sign, f"row long, doc_id {kind}, n_shingles long, digest_a long, digest_b long, sketch_a long, sketch_b long, bands array<long>")
 
 
 def _full_sets(rows: DataFrame, width: int) -> DataFrame:
@@ -114,6 +141,40 @@ def _full_sets(rows: DataFrame, width: int) -> DataFrame:
     return rows.select("row", word_hashes(F.col("text")).alias("words")).mapInArrow(list_sets, "row long, shingles array<long>")
 
 
+def _rarest(rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """``row, shingle, rest``: the rarest shingles of each set, as many as two linked sets must have one in common.
+
+    Rarity is counted for a fixed number of shingle classes, so the table of
+    counts has a bounded size; any common order gives right results. ``rest`` is
+    how many shingles of the set are not rarer: the first common shingle of two
+    sets is followed by all others that they share.
+    """
+    words = rows.select("row", word_hashes(F.col("text")).alias("words"))
+    classes = np.uint64(RARITY_CLASSES - 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RARITY_CLASSES, dtype=np.int64)
+        for batch in batches:
+            for s in _sets_of(batch.column(1), width):
+                np.add.at(total, s & classes, 1)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["class", "n"])
+
+    counted = words.mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(RARITY_CLASSES, dtype=np.int64)
+    often[counted["class"].to_numpy()] = counted["n"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = _sets_of(batch.column(1), width)
+            first = [s[np.lexsort((s, often[s & classes]))][: len(s) - -(-percent * len(s) // 100) + 1] for s in sets]
+            flat = np.concatenate([np.zeros(0, np.uint64), *first]).view(np.int64)
+            rest = np.concatenate([np.zeros(0, np.int64), *(len(s) - np.arange(len(f)) for s, f in zip(sets, first))])
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), [len(s) for s in first])), pa.array(flat), pa.array(rest)], ["row", "shingle", "rest"])
+
+    return words.mapInArrow(rarest, "row long, shingle long, rest long")
+
+
 def _confirmed(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets reach the threshold."""
     wanted = saved(pairs.select(F.col("a").alias("row")).union(pairs.select(F.col("b").alias("row"))).distinct(), "compared-rows")
@@ -142,40 +203,46 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     digest = ["n_shingles", "digest_a", "digest_b"]
     classes = saved(
-        signed.where("n_shingles > 0").groupBy(*digest).agg(F.min(order).alias("first"), F.min("row").alias("node"), F.first("bands").alias("bands")), "set-classes"
+        signed.where("n_shingles > 0").groupBy(*digest).agg(F.min(order).alias("first"), F.min("row").alias("node"), *(F.first(c).alias(c) for c in ("sketch_a", "sketch_b", "bands"))), "set-classes"
     )
-    placed = saved(classes.select("node", "n_shingles", F.explode("bands").alias("bucket")), "band-buckets")
+    member = F.struct("node", "n_shingles", "sketch_a", "sketch_b").alias("member")
+    placed = saved(classes.select("node", member, F.explode("bands").alias("bucket")), "band-buckets")
     buckets = saved(
-        placed.groupBy("bucket").agg(F.min(F.struct("node", "n_shingles")).alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared-buckets"
+        placed.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("bucket", "node").alias("draw"), "member")).alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared-buckets"
+    )
+    bits = min(SKETCH_BITS, bands_for(percent / 100) * ROWS_PER_BAND)
+    differ = lambda a, b, c: F.bit_count(F.col(a)[c].bitwiseXOR(F.col(b)[c]))
+    may_link = lambda a, b: (
+        (100 * F.least(F.col(a)["n_shingles"], F.col(b)["n_shingles"]) >= percent * F.greatest(F.col(a)["n_shingles"], F.col(b)["n_shingles"]))
+        & (differ(a, b, "sketch_a") + differ(a, b, "sketch_b") <= most_different_bits(percent / 100, bits))
     )
-    near_size = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
     members = placed.join(buckets, "bucket")
     stars = saved(
-        members.where((F.col("node") != F.col("lead.node")) & near_size(F.col("n_shingles"), F.col("lead.n_shingles")))
-        .select(F.col("node").alias("a"), F.col("lead.node").alias("b")).distinct(),
+        members.select("node", "member", F.col("lead.member").alias("lead")).where((F.col("node") != F.col("lead.node")) & may_link("member", "lead"))
+        .select(F.greatest("node", "lead.node").alias("a"), F.least("node", "lead.node").alias("b")).distinct(),
         "first-pairs",
     )
     links = _confirmed(stars, rows, width, percent)
     grouped = components(links)
     members = saved(
-        placed.join(buckets, "bucket", "left_semi").join(grouped, "node", "left").select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("part")), "grouped-members"
+        placed.join(buckets, "bucket", "left_semi").join(grouped, "node", "left").select("bucket", "node", "member", F.coalesce("component", "node").alias("part")), "grouped-members"
     )
     parts = members.groupBy("bucket", "part").agg(F.count("*").alias("n"))
     mixed = saved(parts.groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("most"), F.count("*").alias("parts")).where("parts > 1"), "mixed-buckets")
-    mixed_members = saved(members.join(mixed, "bucket").select("bucket", "node", "n_shingles", "part", (F.col("part") != F.col("most.part")).alias("outside")), "mixed-members")
-    outside = saved(
-        mixed_members.where("outside").select("bucket", F.col("node").alias("other"), F.col("n_shingles").alias("other_n"), F.col("part").alias("other_part")), "outside-members"
-    )
-    # Members of the largest group are only compared with those outside; two outsiders meet once.
-    meet = mixed_members.join(outside, "bucket").where(
-        (F.col("part") != F.col("other_part")) & (~F.col("outside") | (F.col("node") < F.col("other"))) & near_size(F.col("n_shingles"), F.col("other_n"))
+    loose = saved(
+        members.join(mixed, "bucket").groupBy("node", "member", "part").agg(F.max(F.col("part") != F.col("most.part")).alias("outside")), "loose-members"
     )
+    rare = saved(_rarest(keep_keys(rows, loose.select(F.col("node").alias("row")), ["row"]), width, percent).withColumnRenamed("row", "node").join(loose, "node"), "rare-shingles")
+    outside = rare.where("outside").select("shingle", F.col("rest").alias("other_rest"), F.col("node").alias("other"), F.col("member").alias("other_member"), F.col("part").alias("other_part"))
+    most = F.least("rest", "other_rest")
+    enough = 100 * most >= percent * (F.col("member.n_shingles") + F.col("other_member.n_shingles") - most)
+    meet = rare.join(saved(outside, "outside-members"), "shingle").where((F.col("part") != F.col("other_part")) & enough & may_link("member", "other_member"))
     more = meet.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
     more = saved(more.join(stars, ["a", "b"], "left_anti"), "second-pairs")
     if not more.isEmpty():
         links = links.unionByName(_confirmed(more, rows, width, percent))
         grouped = components(links)
-    classes = saved(classes.drop("bands").join(grouped, "node", "left").withColumn("part", F.coalesce("component", "node")), "classes")
+    classes = saved(classes.drop("bands", "sketch_a", "sketch_b").join(grouped, "node", "left").withColumn("part", F.coalesce("component", "node")), "classes")
     firsts = saved(classes.groupBy("part").agg(F.min("first").alias("stays")), "kept-documents")
     stays = saved(classes.join(firsts, "part").select(*digest, "stays"), "class-groups")
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")

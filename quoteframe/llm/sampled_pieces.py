@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +31,14 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Stands for a space mark that is part of the text; no valid text holds a lone surrogate.
 _LITERAL = "\udfff"
-_MOST_PLACES = 6_000_000
-_CHUNK_WORDS = 200_000
+_MOST_PLACES = 4_000_000
+_CHUNK_WORDS = 100_000
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE_POWERS = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(255, _BASE)]))
+
+
+def _symbols(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
 
 
 def load_pieces(model_file: str | None = None) -> tuple[dict[str, int], list[int], list[bytes]]:
@@ -53,50 +58,97 @@ def load_pieces(model_file: str | None = None) -> tuple[dict[str, int], list[int
     return normal, single, content
 
 
-class _Lattices(dict):
-    """Maps a word to its first place in the tables of choices, filled on first use.
+class _Lattices:
+    """The forward pass over every distinct word, kept as tables that grow with new words.
 
-    A place is a distance from the start of a word. Choice ``c`` of place ``p``
-    is a piece that ends there; ``reach[c]`` is ``p`` plus the probability of
-    this and the earlier choices, so one sorted search finds a draw's piece.
+    A place is a distance from the start of a word, and a choice is a piece that
+    ends there. The choices of a place lie together from ``first`` on, longest
+    piece first, with their cumulative probabilities in ``reach``.
     """
 
     def __init__(self, normal: dict[str, int], single: list[int], temperature: float):
-        super().__init__()
         # Pieces are ordered by merge rank; their frequency falls about as one over the rank (Zipf's law).
-        first = min(normal.values(), default=0)
-        self.pieces = {p: (i, (i - first + 2.0) ** -temperature) for p, i in normal.items()}
-        self.single, self.rare = single, (len(normal) + 2.0) ** -temperature
-        self.longest = max(map(len, normal), default=1)
+        lowest = min(normal.values(), default=0)
+        self.rare = (len(normal) + 2.0) ** -temperature
+        self.by_length = {}
+        for length in sorted({len(p) for p in normal}):
+            pieces = [p for p in normal if len(p) == length]
+            keys = np.zeros(len(pieces), dtype=np.uint64)
+            for column in _symbols("".join(pieces)).reshape(-1, length).T:
+                keys = keys * _BASE + column
+            keys, ids = mix(keys), np.array([normal[p] for p in pieces], dtype=np.int32)
+            order = np.argsort(keys)
+            seen = np.zeros(1 << 16, dtype=bool)
+            seen[keys & np.uint64(0xFFFF)] = True
+            self.by_length[length] = keys[order], ids[order], (ids[order] - lowest + 2.0) ** -temperature, seen
         self.empty()
 
     def empty(self) -> None:
-        self.clear()
-        self.reach, self.piece, self.length, self.places = array("d"), array("i"), array("i"), 0
-
-    def __missing__(self, word: str) -> int:
-        base, ahead, find = self.places, [1.0], self.pieces.get
-        for end in range(1, len(word) + 1):
-            choices, total = [], 0.0
-            for start in range(max(0, end - self.longest), end):
-                if found := find(word[start:end]):
-                    total += ahead[start] * found[1]
-                    choices.append((total, found[0], end - start))
-            if not choices or choices[-1][2] != 1:
+        self.words: dict[str, int] = {}
+        self.places = 0
+        self.first, self.reach, self.piece, self.length = (np.zeros(0, d) for d in (np.int32, np.float32, np.int32, np.uint8))
+
+    def add(self, words: list[str]) -> None:
+        """Run the forward pass over new words, all at once."""
+        sizes = np.array([len(w) for w in words], dtype=np.int64)
+        starts = np.cumsum(sizes) - sizes
+        self.words.update(zip(words, (starts + self.places).tolist()))
+        symbols = _symbols("".join(words))
+        depth = np.arange(len(symbols)) - np.repeat(starts, sizes)
+        ends, lengths, pieces, chances = [], [], [], []
+        keys, at = symbols.copy(), np.arange(len(symbols))
+        for length in range(1, max(self.by_length, default=0) + 1):
+            at = at[depth[at] >= length - 1]
+            if length > 1:
+                keys[at] += symbols[at - length + 1] * _BASE_POWERS[length - 1]
+            if length in self.by_length:
+                table, ids, chance, seen = self.by_length[length]
+                own = mix(keys[at])
+                maybe = np.flatnonzero(seen[own & np.uint64(0xFFFF)])
+                place = np.minimum(np.searchsorted(table, own[maybe]), len(table) - 1)
+                hit = table[place] == own[maybe]
+                ends.append(at[maybe[hit]])
+                pieces.append(ids[place[hit]])
+                chances.append(chance[place[hit]])
+                lengths.append(np.full(len(ends[-1]), length, dtype=np.int32))
+            if length == 1:
                 # A character without a piece of its own is written as bytes: a negative code point.
-                total += ahead[end - 1] * self.rare
-                choices.append((total, -ord(word[end - 1]), 1))
-            for reached, piece, length in choices:
-                self.reach.append(base + end - 1 + reached / total)
-                self.piece.append(piece)
-                self.length.append(length)
-            self.reach[-1] = base + end
-            ahead.append(total)
-            if total < 1e-200:
-                ahead = [x * 1e200 for x in ahead]
-        self.places += len(word)
-        self[word] = base
-        return base
+                have = np.zeros(len(symbols), dtype=bool)
+                have[ends[0] if ends else []] = True
+                bare = np.flatnonzero(~have)
+                ends.append(bare)
+                pieces.append(-symbols[bare].astype(np.int32))
+                chances.append(np.full(len(bare), self.rare))
+                lengths.append(np.ones(len(bare), dtype=np.int32))
+        end, length, piece, chance = (np.concatenate(x[::-1]) for x in (ends, lengths, pieces, chances))
+        order = np.argsort(end, kind="stable")
+        end, length, piece, chance = end[order], length[order], piece[order], chance[order]
+        reach = self._forward(end, length, chance, depth)
+        first = np.searchsorted(end, np.arange(len(symbols))) + len(self.reach)
+        for name, more in (("first", first), ("reach", reach), ("piece", piece), ("length", length)):
+            held = getattr(self, name)
+            setattr(self, name, np.concatenate([held, more.astype(held.dtype)]))
+        self.places += len(symbols)
+
+    @staticmethod
+    def _forward(end: np.ndarray, length: np.ndarray, chance: np.ndarray, depth: np.ndarray) -> np.ndarray:
+        """Cumulative probabilities of the choices of each place, given all ways to reach their starts."""
+        ahead = np.zeros(len(depth) + 1)  # logarithm of the sum over all ways to the place before each symbol's end
+        share, by_depth = np.empty(len(end)), np.argsort(depth[end], kind="stable")
+        bounds = np.searchsorted(depth[end][by_depth], np.arange(depth.max(initial=-1) + 2))
+        for d, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+            own = by_depth[a:b]
+            places, start = end[own], end[own] - length[own]
+            before = ahead[places - 1] if d else np.zeros(len(own))
+            weight = np.exp(np.where(length[own] == d + 1, 0.0, ahead[start]) - before) * chance[own]
+            heads = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
+            total = np.add.reduceat(weight, heads)
+            ahead[places[heads]] = before[heads] + np.log(total)
+            sums = np.cumsum(weight)
+            counts = np.diff(np.concatenate([heads, [len(own)]]))
+            share[own] = (sums - np.repeat(sums[heads] - weight[heads], counts)) / np.repeat(total, counts)
+            share[own[heads + counts - 1]] = 2.0
+        return share
 
 
 def _words(text: str) -> list[str]:
@@ -108,16 +160,21 @@ def _words(text: str) -> list[str]:
 
 def _draw(lattices: _Lattices, words: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pieces of all words in order, and how many each word has. ``seeds`` has a number for each word."""
-    base = np.fromiter(map(lattices.__getitem__, words), dtype=np.int64, count=len(words))
+    if new := list(set(words).difference(lattices.words)):
+        lattices.add(new)
+    base = np.fromiter(map(lattices.words.__getitem__, words), dtype=np.int64, count=len(words))
     left = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-    reach, piece, length = (np.frombuffer(x, dtype=d) for x, d in ((lattices.reach, "f8"), (lattices.piece, "i4"), (lattices.length, "i4")))
     active, steps, count = np.arange(len(words)), [], np.zeros(len(words), dtype=np.int64)
     while len(active):
         chance = (mix(seeds[active] + np.uint64(len(steps) + 1)) >> np.uint64(11)).astype(np.float64) * 2.0**-53
-        choice = np.searchsorted(reach, base[active] + left[active] - 1 + chance, side="right")
-        left[active] -= length[choice]
+        choice = lattices.first[base[active] + left[active] - 1]
+        beyond = np.flatnonzero(chance >= lattices.reach[choice])
+        while len(beyond):
+            choice[beyond] += 1
+            beyond = beyond[chance[beyond] >= lattices.reach[choice[beyond]]]
+        left[active] -= lattices.length[choice]
         count[active] += 1
-        steps.append((active, piece[choice]))
+        steps.append((active, lattices.piece[choice]))
         active = active[left[active] > 0]
     ends, out = np.cumsum(count), np.empty(int(count.sum()), dtype=np.int32)
     for step, (rows, pieces) in enumerate(steps):
