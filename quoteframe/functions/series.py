@@ -45,20 +45,24 @@ MAX_SYMBOL_LENGTH = 20
 DEFAULT_ENTRY_CAP = 90
 
 # A present price field: optional sign, digits, optional fraction and exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?\\z"
 # A present volume: optional sign and digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\\z"
 # A date key: exactly yyyy-MM-dd (the calendar check is done by try_to_date).
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
+
+
+# Only double quotes delimit JSON text.
+JSON_RULES = {"allowSingleQuotes": "false"}
 
 
 def series_map(payload: Column) -> Column:
     """The daily series as ``map<string,string>``; null when missing, null or not an object."""
-    return F.from_json(payload, f"struct<`{SERIES_KEY}`: map<string,string>>")[SERIES_KEY]
+    return F.from_json(payload, f"struct<`{SERIES_KEY}`: map<string,string>>", JSON_RULES)[SERIES_KEY]
 
 
 def is_json_object(text: Column) -> Column:
-    return F.from_json(text, "map<string,string>").isNotNull()
+    return F.from_json(text, "map<string,string>", JSON_RULES).isNotNull()
 
 
 def fetch_status(http_status: Column, payload: Column, series: Column, n_valid: Column) -> Column:
@@ -136,7 +140,7 @@ def entries_sql(series_col: str, payload_col: str | None = None) -> str:
     """
     parsed = (
         "transform(" + _DEDUP_ENTRIES.format(m=series_col) + ", "
-        "e -> named_struct('date_str', e.key, 'text', e.value, 'raw', from_json(e.value, 'map<string,string>')))"
+        "e -> named_struct('date_str', e.key, 'text', e.value, 'raw', from_json(e.value, 'map<string,string>', map('allowSingleQuotes', 'false'))))"
     )
     entries = (
         "transform(" + parsed + ", e -> named_struct('date_str', e.date_str, 'text', e.text, 'fields', "

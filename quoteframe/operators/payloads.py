@@ -50,20 +50,7 @@ def _kept_sql(valid: str, cap: int | None, order: str) -> str:
     return f"transform(concat({newest}, {others}), x -> x.e)"
 
 
-def spread_over_cores(payloads: DataFrame) -> DataFrame:
-    """Round-robin a payload table that arrives in fewer splits than there are cores.
-
-    Decoding is CPU-bound and row-local, so a handful of large input splits
-    would leave most cores idle. With many landed files (the usual case on a
-    cluster) the input already has enough splits and nothing is shuffled.
-    """
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() < cores:
-        return payloads.repartition(cores)
-    return payloads
-
-
-def decode_fetches(payloads: DataFrame, cap: int | None = S.DEFAULT_ENTRY_CAP, order: str = DOCUMENT_ORDER) -> DataFrame:
+def decode_fetches(payloads: DataFrame, cap: int | None = S.DEFAULT_ENTRY_CAP, order: str = DOCUMENT_ORDER, partitions: int | None = None) -> DataFrame:
     """One row per landed payload row with everything a loader derives from it.
 
     Columns: ``fetch_id, symbol, fetched_at, landed_at, http_status, status,
@@ -77,11 +64,15 @@ def decode_fetches(payloads: DataFrame, cap: int | None = S.DEFAULT_ENTRY_CAP, o
       ``order``; all of them when ``cap`` is None).
     * ``typed``: ``kept`` typed as bars, each with ``is_bad``/``bad_reason``.
     * ``accepted``: the fetch has kept rows and none is bad.
+
+    Decoding is CPU-bound and row-local. ``partitions`` deals the payloads out
+    first, which helps where a few large files would leave most cores idle;
+    without it, payload text is never shuffled.
     """
     in_range = F.col("http_status").between(200, 399)
     df = payloads.select("fetch_id", "symbol", "fetched_at", "landed_at", "http_status", "payload")
-    if not df.isStreaming:
-        df = spread_over_cores(df)
+    if partitions:
+        df = df.repartition(partitions)
     df = df.withColumn("_series", F.when(in_range, S.series_map(F.col("payload"))))
     df = df.withColumn("entries", F.expr(S.entries_sql("_series", "payload")))
     df = df.withColumn("_valid", F.expr(S.valid_entries_sql("entries")))

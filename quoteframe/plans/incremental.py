@@ -18,7 +18,7 @@ from quoteframe import schemas
 from quoteframe.operators import indicators as IND
 from quoteframe.operators.joins import keep_keys
 from quoteframe.plans import ingest as I
-from quoteframe.sources.tables import MonthlyTable
+from quoteframe.sources.tables import MonthlyTable, upsert
 
 INDICATOR_COLUMNS = [f.name for f in schemas.INDICATORS.fields]
 
@@ -67,20 +67,23 @@ def refresh_indicators(
     indicators_path: str,
     work: str,
 ) -> IncrementalOutputs:
-    """Upsert ``batch`` into the price table, then rewrite only the affected indicator rows.
+    """Upsert ``batch`` into the price table and rewrite only the affected indicator rows.
 
-    Both tables must exist. The recomputed rows are also kept under ``work``.
+    The indicators come first, computed from the prices as they will be: until
+    the prices are written, a repeated run still finds the changed bars, so a
+    stop between the two writes leaves nothing stale. Both tables must exist. The recomputed rows are also kept under ``work``.
     """
     out = IncrementalOutputs(prices_path, indicators_path, f"{work}/rewritten")
     prices = I.price_table(spark, prices_path)
     changed = changed_bars(prices.read(), batch)
     changed.write.mode("errorifexists").parquet(f"{work}/changed")
     changed = spark.read.parquet(f"{work}/changed")
-    prices.upsert(batch, schemas.KEY, f"{work}/stage-prices")
-    fresh = affected_indicators(prices.read(), changed)
+    touched = keep_keys(prices.read(), changed, ["symbol"])
+    fresh = affected_indicators(upsert(touched, changed, schemas.KEY), changed)
     fresh.write.mode("errorifexists").parquet(out.rewritten_rows)
     fresh = spark.read.parquet(out.rewritten_rows)
     indicator_table(spark, indicators_path).upsert(fresh, schemas.KEY, f"{work}/stage-indicators")
+    prices.upsert(batch, schemas.KEY, f"{work}/stage-prices")
     return out
 
 

@@ -155,7 +155,7 @@ def test_fit_is_a_likelihood_maximum():
     x = np.array(diffs)
     n = np.full(len(diffs), x.shape[1])
     d = arima.lag_products(x, n, 5)
-    phi, _ = arima.fit_ar_exact(x, n)
+    phi, _, _ = arima.fit_ar_exact(x, n)
     # recover the partial autocorrelations of the fit by inverting Durbin-Levinson
     r = np.zeros_like(phi)
     a = phi.copy()
@@ -171,3 +171,15 @@ def test_fit_is_a_likelihood_maximum():
             moved = r.copy()
             moved[:, k] += step
             assert np.all(arima.objective(moved, d, n.astype(float)) >= base - 1e-9)
+
+
+def test_extreme_closes_do_not_touch_other_series():
+    rng = np.random.default_rng(3)
+    normal = 100 + rng.normal(size=60).cumsum()
+    huge = normal * 1e153
+    endless = np.where(np.arange(60) % 2, 1.7e308, -1.7e308)
+    _, phi, _, status = arima.fit_closes([huge, normal, endless])
+    _, alone, _, _ = arima.fit_closes([normal])
+    assert status.tolist() == ["ok", "ok", "no_fit"]
+    np.testing.assert_allclose(phi[1], alone[0], atol=1e-8)
+    np.testing.assert_allclose(phi[0], alone[0], atol=1e-6)

@@ -10,7 +10,7 @@ from quoteframe.operators import payloads as P
 from quoteframe.plans import ingest as I
 from quoteframe.session import work_dir
 from tests import payload_rules as R
-from tests.compare import assert_rows_equal, rows_of
+from tests.compare import assert_rows_equal, explain_text, rows_of
 
 T0 = dt.datetime(2024, 1, 6, 6, 0, 0)
 
@@ -191,9 +191,16 @@ def test_ingest_replay_is_a_no_op(spark, data_root):
     assert audit.count() == payloads.select("fetch_id").distinct().count()
 
 
-def test_few_splits_are_spread_and_many_left_alone(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = payload_df(spark, [("S", 200, EXAMPLE)]).coalesce(1)
-    assert P.spread_over_cores(one).rdd.getNumPartitions() == cores
-    many = one.repartition(cores + 2)
-    assert P.spread_over_cores(many) is many
+def test_payload_text_is_only_dealt_out_on_request(spark, data_root):
+    payloads = spark.read.parquet(f"{data_root}/sf0.001/quote_payloads.parquet")
+    assert "Exchange" not in explain_text(P.decode_fetches(payloads))
+    assert "RoundRobinPartitioning(6)" in explain_text(P.decode_fetches(payloads, partitions=6))
+
+
+def test_only_double_quoted_json_and_whole_numbers_count(spark):
+    """Bodies made up for the test: single quotes, and a number that ends with a line break."""
+    bar = '{"4. close": "5.0%s"}'
+    bodies = ["{'Time Series (Daily)': {}}", '{"Time Series (Daily)": {"2026-01-05": ' + bar % "" + "}}", '{"Time Series (Daily)": {"2026-01-05": ' + bar % "\\n" + "}}"]
+    rows = [(i, "X", dt.datetime(2026, 1, 6), dt.datetime(2026, 1, 6), 200, b) for i, b in enumerate(bodies)]
+    got = {r.fetch_id: (r.status, r.accepted) for r in P.decode_fetches(spark.createDataFrame(rows, schemas.QUOTE_PAYLOADS)).collect()}
+    assert got == {0: ("bad_json", False), 1: ("ok", True), 2: ("ok", False)}

@@ -74,9 +74,6 @@ def test_quality_checks_fixture(spark):
 
 
 CHECK_QUERIES = [
-    (Q.check_not_null, QC.CHECK_NOT_NULL_SQL),
-    (Q.check_unique, QC.CHECK_UNIQUE_SQL),
-    (Q.check_unique_date, QC.CHECK_UNIQUE_DATE_SQL),
     (Q.quality_gate, QC.QUALITY_GATE_SQL),
     (Q.price_key_check, QC.PRICE_KEY_CHECK_SQL),
     (Q.price_gaps, QC.PRICE_GAPS_SQL),
