@@ -8,8 +8,8 @@ pair at the threshold less than once in a million. Every link is confirmed on
 the full shingle sets.
 
 Documents with equal sets are one class, so copies are never compared. Within a
-bucket, members are compared with one of them, drawn anew for each bucket, not
-with each other. Where a bucket then still holds several groups, the members
+bucket, members are compared with the one that comes first in one of a few random
+orders, not with each other. Where a bucket then still holds several groups, the members
 outside its largest group look for links by their rarest shingles: whatever the
 order, two sets above the threshold share one of the first few. So no link that
 joins two groups is left out, a bucket of near copies costs one comparison per
@@ -37,6 +37,7 @@ from quoteframe.operators.joins import keep_keys
 ROWS_PER_BAND = 5
 MISS_RATE = 1e-6
 SKETCH_BITS = 128
+LEAD_ORDERS = 8
 RARITY_CLASSES = 1 << 18
 _CHUNK = 1 << 16
 
@@ -208,7 +209,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     member = F.struct("node", "n_shingles", "sketch_a", "sketch_b").alias("member")
     placed = saved(classes.select("node", member, F.explode("bands").alias("bucket")), "band-buckets")
     buckets = saved(
-        placed.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("bucket", "node").alias("draw"), "member")).alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared-buckets"
+        placed.groupBy("bucket").agg(F.min(F.struct(F.xxhash64(F.pmod("bucket", F.lit(LEAD_ORDERS)), "node").alias("draw"), "member")).alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared-buckets"
     )
     bits = min(SKETCH_BITS, bands_for(percent / 100) * ROWS_PER_BAND)
     differ = lambda a, b, c: F.bit_count(F.col(a)[c].bitwiseXOR(F.col(b)[c]))
