@@ -58,11 +58,22 @@ JSON_RULES = {"allowSingleQuotes": "false"}
 
 def series_map(payload: Column) -> Column:
     """The daily series as ``map<string,string>``; null when missing, null or not an object."""
-    return F.from_json(payload, f"struct<`{SERIES_KEY}`: map<string,string>>", JSON_RULES)[SERIES_KEY]
+    return _whole_text(payload, f"struct<`{SERIES_KEY}`: map<string,string>>")[SERIES_KEY]
 
 
 def is_json_object(text: Column) -> Column:
-    return F.from_json(text, "map<string,string>", JSON_RULES).isNotNull()
+    return _whole_text(text, "map<string,string>").isNotNull()
+
+
+def _whole_text(text: Column, kind: str) -> Column:
+    """``text`` parsed as ``kind``; null if anything follows the object.
+
+    ``from_json`` stops reading after the first value. So the text becomes a
+    member of an object, and the member after it must be reached. The array
+    keeps the parsed value in one place: the text is parsed once.
+    """
+    wrapped = F.from_json(F.concat(F.lit('{"text":'), text, F.lit(',"end":true}')), f"struct<text: {kind}, end: boolean>", JSON_RULES)
+    return F.get(F.filter(F.array(wrapped), lambda parsed: parsed["end"]), F.lit(0))["text"]
 
 
 def fetch_status(http_status: Column, payload: Column, series: Column, n_valid: Column) -> Column:

@@ -18,11 +18,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ["date", "symbol"]
 CHECK_COLUMNS = ["moving_avg_7d", "rsi_14d"]
+# Earlier bars that an indicator depends on.
+INDICATOR_SPANS = {"moving_avg_7d": 6, "rsi_14d": 14}
 HISTORY_COLUMNS = ["date", "symbol", "moving_avg_7d", "rsi_14d", "scd_id", "updated_at", "valid_from", "valid_to"]
 
 
@@ -37,7 +39,7 @@ def versions(history: DataFrame) -> DataFrame:
 
 
 def open_versions(history: DataFrame) -> DataFrame:
-    return versions(history).where(F.col("valid_to").isNull())
+    return versions(history.where(F.col("valid_to").isNull()))
 
 
 def require_unique_keys(current: DataFrame, key: list[str] = KEY) -> None:
@@ -85,31 +87,47 @@ def snapshot_history(
     check_cols: list[str] = CHECK_COLUMNS,
 ) -> DataFrame:
     """The whole history after one snapshot run at ``as_of``."""
-    cmp = _compare(history, current, key, check_cols)
-    ts = ntz(as_of)
-    closed_before = versions(history).where(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
-    stays_open = cmp.where("_same").select(*HISTORY_COLUMNS)
-    closing = cmp.where(F.col("scd_id").isNotNull() & ~F.col("_same")).withColumn("valid_to", ts).select(*HISTORY_COLUMNS)
-    added = _added(cmp, as_of, key, check_cols).select(*HISTORY_COLUMNS)
-    return closed_before.unionByName(stays_open).unionByName(closing).unionByName(added)
+    closed_before = versions(history.where(F.col("valid_to").isNotNull())).select(*HISTORY_COLUMNS)
+    compared = _compare(history, current, key, check_cols)
+    kept = F.when(F.col("_same"), F.struct(*HISTORY_COLUMNS))
+    return closed_before.unionByName(_outcomes(compared, [kept, _closed(as_of), _opened(as_of, key, check_cols)]))
+
+
+def snapshot_changes(
+    history: DataFrame,
+    current: DataFrame,
+    as_of: dt.datetime,
+    key: list[str] = KEY,
+    check_cols: list[str] = CHECK_COLUMNS,
+) -> DataFrame:
+    """Only the versions that a snapshot run at ``as_of`` closes or opens."""
+    return _outcomes(_compare(history, current, key, check_cols), [_closed(as_of), _opened(as_of, key, check_cols)])
+
+
+def _outcomes(compared: DataFrame, versions_of_row: list[Column]) -> DataFrame:
+    """The versions that each compared row leads to (null: none), all from one pass over the comparison."""
+    found = compared.select(F.explode(F.array_compact(F.array(*versions_of_row))).alias("version"))
+    return found.select("version.*")
+
 
+def _closed(as_of: dt.datetime) -> Column:
+    """The row's open version with its end, if it no longer holds."""
+    ended = [ntz(as_of).alias(c) if c == "valid_to" else F.col(c) for c in HISTORY_COLUMNS]
+    return F.when(F.col("scd_id").isNotNull() & ~F.col("_same"), F.struct(*ended))
 
-def _added(cmp: DataFrame, as_of: dt.datetime, key: list[str], check_cols: list[str]) -> DataFrame:
+
+def _opened(as_of: dt.datetime, key: list[str], check_cols: list[str]) -> Column:
+    """A new version of the row's key, if current values have no equal open version."""
     ts = ntz(as_of)
-    rows = cmp.where(F.col("_in_current") & ~F.col("_key_has_same") & (F.col("_key_rank") == 1))
-    return rows.select(
-        *key,
-        *[F.col(f"new_{c}").alias(c) for c in check_cols],
-        new_scd_id(key, as_of).alias("scd_id"),
-        ts.alias("updated_at"),
-        ts.alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-    )
+    values = {c: F.col(c) for c in key} | {c: F.col(f"new_{c}") for c in check_cols}
+    values |= {"scd_id": new_scd_id(key, as_of), "updated_at": ts, "valid_from": ts, "valid_to": F.lit(None).cast("timestamp_ntz")}
+    is_new = F.col("_in_current") & ~F.col("_key_has_same") & (F.col("_key_rank") == 1)
+    return F.when(is_new, F.struct(*[values[c].alias(c) for c in HISTORY_COLUMNS]))
 
 
 def snapshot_insert(history: DataFrame, current: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The versions a run opens: new keys, returning keys and changed keys."""
-    added = _added(_compare(history, current, KEY, CHECK_COLUMNS), as_of, KEY, CHECK_COLUMNS)
+    added = _outcomes(_compare(history, current, KEY, CHECK_COLUMNS), [_opened(as_of, KEY, CHECK_COLUMNS)])
     return added.select(*KEY, *CHECK_COLUMNS, "valid_from")
 
 
@@ -133,8 +151,8 @@ def snapshot_hard_delete(history: DataFrame, current: DataFrame, as_of: dt.datet
 def history_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
     """The versions current at instant ``at``."""
     t = ntz(at)
-    live = versions(history).where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
-    return live.select("scd_id", *KEY, *CHECK_COLUMNS)
+    live = history.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
+    return versions(live).select("scd_id", *KEY, *CHECK_COLUMNS)
 
 
 def current_versions(history: DataFrame) -> DataFrame:
@@ -144,16 +162,50 @@ def current_versions(history: DataFrame) -> DataFrame:
 def history_changes_between(history: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFrame:
     """Change feed: versions opened or closed in ``(t1, t2]``."""
     lo, hi = ntz(t1), ntz(t2)
-    v = versions(history)
-    opened = v.where((F.col("valid_from") > lo) & (F.col("valid_from") <= hi)).select(
+    within = lambda c: (F.col(c) > lo) & (F.col(c) <= hi)
+    opened = versions(history.where(within("valid_from"))).select(
         "scd_id", F.lit("opened").alias("event"), *KEY, F.col("valid_from").alias("at")
     )
-    closed = v.where((F.col("valid_to") > lo) & (F.col("valid_to") <= hi)).select(
+    closed = versions(history.where(within("valid_to"))).select(
         "scd_id", F.lit("closed").alias("event"), *KEY, F.col("valid_to").alias("at")
     )
     return opened.unionByName(closed)
 
 
+def indicator_drift(history: DataFrame, current: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Open versions whose stored indicator differs from the current one, with the likely cause.
+
+    An indicator depends on the bars from ``INDICATOR_SPANS`` bars earlier up to
+    its own date. The cause is ``removed`` when a date of that span has an open
+    version but no bar, else ``inserted`` when it has a bar but no open version,
+    else ``revised``. Both kinds of date are found in one ordered pass per
+    symbol: the latest such date must not lie before the span's start.
+    """
+    opened = open_versions(history)
+    bars = current.select(*KEY, *[F.col(c).alias(f"new_{c}") for c in CHECK_COLUMNS], F.lit(True).alias("bar"), F.lit(False).alias("stored"))
+    stored = opened.select(*KEY, F.lit(False).alias("bar"), F.lit(True).alias("stored"))
+    days = bars.unionByName(stored, allowMissingColumns=True).groupBy(*KEY).agg(
+        *[F.max(c).alias(c) for c in (*[f"new_{c}" for c in CHECK_COLUMNS], "bar", "stored")]
+    )
+    so_far = Window.partitionBy("symbol").orderBy("date")
+    same_kind = Window.partitionBy("symbol", "bar").orderBy("date")
+    days = days.withColumn("removed", F.max(F.when(~F.col("bar"), F.col("date"))).over(so_far))
+    days = days.withColumn("inserted", F.max(F.when(~F.col("stored"), F.col("date"))).over(so_far))
+    for c, bars_before in INDICATOR_SPANS.items():
+        days = days.withColumn(f"start_{c}", F.lag("date", bars_before).over(same_kind))
+    pairs = F.array(*[
+        F.struct(F.lit(c).alias("indicator"), F.col(c).alias("stored_value"), F.col(f"new_{c}").alias("current_value"), F.col(f"start_{c}").alias("start"))
+        for c in CHECK_COLUMNS
+    ])
+    judged = opened.join(days.where("bar AND stored"), KEY).select("scd_id", *KEY, "removed", "inserted", F.inline(pairs))
+    one_missing = F.col("stored_value").isNull() != F.col("current_value").isNull()
+    in_span = lambda c: F.col(c).isNotNull() & (F.col("start").isNull() | (F.col(c) >= F.col("start")))
+    cause = F.when(in_span("removed"), "removed").when(in_span("inserted"), "inserted").otherwise("revised")
+    return judged.where(one_missing | (F.abs(F.col("stored_value") - F.col("current_value")) > tolerance)).select(
+        "scd_id", "indicator", *KEY, "stored_value", "current_value", cause.alias("cause")
+    )
+
+
 def history_integrity(history: DataFrame) -> DataFrame:
     """Broken version chains: ``many_open``, ``overlap`` and ``bad_interval`` per version.
 
@@ -251,3 +303,22 @@ SNAPSHOT_INSERT_SQL = _with_current(
     "FROM cur WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.date = cur.date AND o.symbol = cur.symbol "
     "AND o.moving_avg_7d IS NOT DISTINCT FROM cur.moving_avg_7d AND o.rsi_14d IS NOT DISTINCT FROM cur.rsi_14d)"
 )
+
+# Reference SQL (DuckDB) for stored indicators that no longer match, by looking up each span's dates.
+INDICATOR_DRIFT_SQL = _with_current(
+    """, b AS (SELECT *, lag(date, 6) OVER w AS start_ma, lag(date, 14) OVER w AS start_rsi
+           FROM cur WINDOW w AS (PARTITION BY symbol ORDER BY date)),
+    removed AS (SELECT symbol, date FROM o ANTI JOIN cur USING (symbol, date)),
+    inserted AS (SELECT symbol, date FROM cur ANTI JOIN o USING (symbol, date)),
+    d AS (SELECT scd_id, 'moving_avg_7d' AS indicator, o.date, o.symbol, o.moving_avg_7d AS stored_value,
+                 b.moving_avg_7d AS current_value, coalesce(start_ma, DATE '0001-01-01') AS start
+          FROM o JOIN b ON o.date = b.date AND o.symbol = b.symbol
+          UNION ALL
+          SELECT scd_id, 'rsi_14d', o.date, o.symbol, o.rsi_14d, b.rsi_14d, coalesce(start_rsi, DATE '0001-01-01')
+          FROM o JOIN b ON o.date = b.date AND o.symbol = b.symbol)
+    SELECT scd_id, indicator, date, symbol, stored_value, current_value,
+           CASE WHEN EXISTS (SELECT 1 FROM removed r WHERE r.symbol = d.symbol AND r.date BETWEEN d.start AND d.date) THEN 'removed'
+                WHEN EXISTS (SELECT 1 FROM inserted i WHERE i.symbol = d.symbol AND i.date BETWEEN d.start AND d.date) THEN 'inserted'
+                ELSE 'revised' END AS cause
+    FROM d WHERE (stored_value IS NULL) <> (current_value IS NULL) OR abs(stored_value - current_value) > 1e-6"""
+)

@@ -151,6 +151,23 @@ def records_per_symbol(payloads: DataFrame) -> DataFrame:
     return fetches.dropDuplicates(["fetch_id"])
 
 
+def landed_payload_audit(payloads: DataFrame) -> DataFrame:
+    """Files and bytes per symbol and landing day, and how many fetches have no body or one that isn't a JSON object."""
+    body = F.col("payload")
+    files = payloads.select(
+        "symbol", F.to_date("landed_at").alias("landed_date"), "fetch_id", F.coalesce(F.octet_length(body), F.lit(0)).alias("bytes"),
+        body.isNull().alias("no_body"), (body.isNotNull() & ~S.is_json_object(body)).alias("undecoded"),
+    )
+    # A fetch that was delivered again is a further file, but one fetch.
+    fetches = files.groupBy("symbol", "landed_date", "fetch_id").agg(
+        F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.max("no_body").alias("no_body"), F.max("undecoded").alias("undecoded")
+    )
+    return fetches.groupBy("symbol", "landed_date").agg(
+        F.sum("files").alias("n_files"), F.sum("bytes").alias("n_bytes"), F.count("fetch_id").alias("n_fetches"),
+        F.count_if("no_body").alias("n_no_body"), F.count_if("undecoded").alias("n_undecoded"),
+    )
+
+
 def skipped_symbols(tickers: DataFrame, payloads: DataFrame) -> DataFrame:
     """Listed symbols with no usable fetch that delivered a record, so nothing was loaded."""
     listed = tickers.select("symbol").distinct()

@@ -36,20 +36,13 @@ def publish_views(spark: SparkSession, prices: DataFrame) -> DataFrame:
     return indicators
 
 
-def history_changes(history: DataFrame, current: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Only the versions a snapshot run closes or opens (the change set)."""
-    new_history = H.snapshot_history(history, current, as_of)
-    ts = H.ntz(as_of)
-    return new_history.where((F.col("valid_to") == ts) | (F.col("valid_from") == ts))
-
-
 def record_history(
     spark: SparkSession, history_path: str, current: DataFrame, as_of: dt.datetime, staging: str
 ) -> MonthlyTable:
     """Apply one snapshot run to the stored history, rewriting only months with changes."""
     table = history_table(spark, history_path)
     H.require_unique_keys(current)
-    changes = history_changes(table.read(), current, as_of)
+    changes = H.snapshot_changes(table.read(), current, as_of)
 
     def merge(old: DataFrame, batch: DataFrame) -> DataFrame:
         return old.join(batch.select("scd_id"), "scd_id", "left_anti").unionByName(batch)

@@ -152,6 +152,11 @@ def records_per_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.records_per_symbol(_t(spark, base_dir, "quote_payloads"))
 
 
+def landed_payload_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What arrived per symbol and landing day: files, bytes, and fetches that can't be decoded."""
+    return P.landed_payload_audit(_t(spark, base_dir, "quote_payloads"))
+
+
 def typed_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each kept entry typed as a daily bar and flagged when the loader would fail on it."""
     return B.typed_bars(_t(spark, base_dir, "quote_payloads"))
@@ -379,6 +384,11 @@ def history_changes_between(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.history_changes_between(_t(spark, base_dir, "calc_history"), CHANGES_FROM, CHANGES_TO)
 
 
+def indicator_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored indicator values that no longer match the price table, with the kind of bar change behind each."""
+    return H.indicator_drift(_t(spark, base_dir, "calc_history"), _current(spark, base_dir))
+
+
 def history_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Broken version chains: several open versions, overlaps or empty intervals."""
     return H.history_integrity(_t(spark, base_dir, "calc_history"))

@@ -1,13 +1,11 @@
-"""Reading raw quote responses landed as files, one response per file.
-
-Layout: ``<root>/symbol=<SYMBOL>/fetch_id=<ID>/<file>``. The symbol comes
-from the request (the folder), never from the response body. Each file is
-read whole, so a response may span lines. The result has the payload table's
-columns; a landed file counts as a successful (HTTP 200) response received
-and landed at the file's modification time.
-
-The folders are plain partition directories: Spark prunes them on
-``symbol`` or ``fetch_id`` filters and splits the files over tasks.
+"""The landing area: fetched quote responses as JSON lines, in folders by symbol and day.
+
+Layout: ``<root>/symbol=<SYMBOL>/landed_date=<yyyy-MM-dd>/<files>``. The symbol
+comes from the request, never from the response body. A line holds one fetch
+with its HTTP status, its times and the untouched response text, so fetches that
+failed or came without a body land too. The number of folders grows with symbols
+and days, not with fetches, and Spark prunes them on ``symbol`` and
+``landed_date`` filters.
 """
 
 from __future__ import annotations
@@ -15,24 +13,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LANDED_SCHEMA = "value STRING, symbol STRING, fetch_id BIGINT"
+from quoteframe import schemas
+
+FOLDERS = ["symbol", "landed_date"]
+# Times keep their microseconds.
+TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def read_landed_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """The payload rows of every file under ``root``."""
-    files = spark.read.format("text").schema(LANDED_SCHEMA).option("wholetext", True).load(root)
-    landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return files.select(
-        "fetch_id",
-        "symbol",
-        landed.alias("fetched_at"),
-        landed.alias("landed_at"),
-        F.lit(200).cast("int").alias("http_status"),
-        F.regexp_replace("value", "\n$", "").alias("payload"),
-    )
+    """The payload table's columns and ``landed_date`` for every fetch landed under ``root``.
+
+    An empty symbol reads back as null, as folder names cannot tell them apart.
+    """
+    line = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.QUOTE_PAYLOADS if f.name != "symbol")
+    files = spark.read.schema(f"{line}, symbol string, landed_date date").options(**TIMES).json(root)
+    return files.select(*schemas.QUOTE_PAYLOADS.fieldNames(), "landed_date")
 
 
 def land_payloads(payloads: DataFrame, root: str) -> None:
-    """Write response bodies in the landing layout, one file per fetch."""
-    bodies = payloads.where(F.col("payload").isNotNull()).select(F.col("payload").alias("value"), "symbol", "fetch_id")
-    bodies.dropDuplicates(["fetch_id"]).write.mode("append").partitionBy("symbol", "fetch_id").text(root)
+    """Add fetches to the landing area; a fetch that is delivered again is a further line."""
+    dated = payloads.select(*schemas.QUOTE_PAYLOADS.fieldNames(), F.to_date("landed_at").alias("landed_date"))
+    # Rows of a folder meet in few files; adaptive execution splits a heavy one.
+    dated.hint("rebalance", *FOLDERS).write.mode("append").partitionBy(*FOLDERS).options(**TIMES).json(root)

@@ -6,6 +6,8 @@ fetches run in parallel on the executors. The ``fetch`` option names a
 function ``module:function`` taking a symbol and returning
 ``(http_status, body)``; it is imported on the executors, so a deployment
 supplies its own HTTP client and keeps credentials and URLs out of the rows.
+``pause`` is the number of seconds to wait between two fetches of a partition,
+for feeds that limit their rate: with one partition, that is the whole rate.
 A fetch that raises gives a row with null status and body, so one failure
 never stops the read.
 """
@@ -15,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import importlib
+import time
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
@@ -38,6 +41,7 @@ class QuoteApiReader(DataSourceReader):
         self.symbols = [s for s in options.get("symbols", "").split(",") if s]
         self.parts = max(1, int(options.get("partitions", "8")))
         self.fetch = options["fetch"]
+        self.pause = float(options.get("pause", "0"))
 
     def partitions(self):
         groups = [self.symbols[i :: self.parts] for i in range(self.parts)]
@@ -45,7 +49,9 @@ class QuoteApiReader(DataSourceReader):
 
     def read(self, partition: SymbolsPartition):
         fetch = _fetch_function(self.fetch)
-        for symbol in partition.symbols:
+        for i, symbol in enumerate(partition.symbols):
+            if i and self.pause:
+                time.sleep(self.pause)
             try:
                 status, body = fetch(symbol)
             except Exception:

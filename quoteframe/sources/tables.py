@@ -8,8 +8,9 @@ column. An upsert rewrites only the months its batch touches:
 3. copy the staging folder over the table with dynamic partition overwrite.
 
 A failure in steps 1-2 leaves the table as it was. Step 3 replaces one month
-folder at a time; the staging folder is kept, so :func:`restore_from_staging`
-can repeat the copy after a crash. Spark refuses to overwrite a path it is
+folder at a time. Before it starts, the table notes where the staged months
+are: if the copy is interrupted, reads take those months from staging, and the
+next write finishes the copy first. Spark refuses to overwrite a path it is
 reading, which is why the merged rows go through staging first.
 """
 
@@ -25,6 +26,8 @@ from pyspark.sql import types as T
 from quoteframe import schemas
 
 PARTITION_COLUMN = "month"
+# Spark's readers skip folders whose name starts with an underscore.
+PENDING_NOTE = "_pending_copy"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -62,13 +65,43 @@ class MonthlyTable:
     def _stored_schema(self) -> T.StructType:
         return T.StructType(self.schema.fields + [T.StructField(PARTITION_COLUMN, T.StringType())])
 
+    def _stored(self) -> DataFrame:
+        stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        pending = self._pending_copy()
+        if pending is None:
+            return stored
+        staged = self.spark.read.schema(self._stored_schema()).parquet(pending)
+        # Bounded by the calendar, as in upsert.
+        months = [r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()]
+        return stored.where(~F.col(PARTITION_COLUMN).isin(months)).unionByName(staged)
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path).select(*self.columns)
+        return self._stored().select(*self.columns)
 
     def read_months(self, months: Iterable[str]) -> DataFrame:
-        months = sorted(set(months))
-        stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        return stored.where(F.col(PARTITION_COLUMN).isin(months)).select(*self.columns)
+        return self._stored().where(F.col(PARTITION_COLUMN).isin(sorted(set(months)))).select(*self.columns)
+
+    def _pending_copy(self) -> str | None:
+        """The staging folder of a copy that has started and not finished."""
+        try:
+            noted = self.spark.read.schema("value string").text(f"{self.path}/{PENDING_NOTE}").first()
+        except AnalysisException:
+            return None
+        return noted and noted["value"]
+
+    def _note_pending(self, staging: list[str]) -> None:
+        note = self.spark.createDataFrame([(s,) for s in staging], "value string")
+        note.coalesce(1).write.mode("overwrite").text(f"{self.path}/{PENDING_NOTE}")
+
+    def finish_copy(self) -> None:
+        """Repeat an interrupted copy, if there is one."""
+        pending = self._pending_copy()
+        if pending is not None:
+            self._copy(pending)
+
+    def _copy(self, staging: str) -> None:
+        restore_from_staging(self, staging)
+        self._note_pending([])
 
     def create_if_absent(self, rows: DataFrame) -> bool:
         """Write ``rows`` as the initial table unless the table exists. Returns True when created."""
@@ -90,7 +123,9 @@ class MonthlyTable:
     def replace_months(self, merged: DataFrame, staging: str) -> None:
         """Replace the months present in ``merged`` by its rows, going through ``staging``."""
         self._write(merged, staging, mode="errorifexists")
-        restore_from_staging(self, staging)
+        self.finish_copy()
+        self._note_pending([staging])
+        self._copy(staging)
 
     def upsert(self, batch: DataFrame, key: list[str], staging: str, merge=None) -> int:
         """Upsert ``batch`` on ``key`` and rewrite only the months it touches.
@@ -114,7 +149,7 @@ class MonthlyTable:
 
 
 def restore_from_staging(table: MonthlyTable, staging: str) -> None:
-    """Copy a staged set of month partitions over the table (repeatable after a crash)."""
+    """Copy a staged set of month partitions over the table; repeating it changes nothing."""
     staged = table.spark.read.schema(table._stored_schema()).parquet(staging).select(*table.columns)
     table._write(staged, table.path, mode="overwrite", dynamic=True)
 

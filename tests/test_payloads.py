@@ -198,9 +198,10 @@ def test_payload_text_is_only_dealt_out_on_request(spark, data_root):
 
 
 def test_only_double_quoted_json_and_whole_numbers_count(spark):
-    """Bodies made up for the test: single quotes, and a number that ends with a line break."""
+    """Bodies made up for the test: single quotes, a number that ends with a line break, and text after the object."""
     bar = '{"4. close": "5.0%s"}'
     bodies = ["{'Time Series (Daily)': {}}", '{"Time Series (Daily)": {"2026-01-05": ' + bar % "" + "}}", '{"Time Series (Daily)": {"2026-01-05": ' + bar % "\\n" + "}}"]
+    bodies += [bodies[1] + " " + more for more in ("", "x", "{}", ", {}", "}")]
     rows = [(i, "X", dt.datetime(2026, 1, 6), dt.datetime(2026, 1, 6), 200, b) for i, b in enumerate(bodies)]
     got = {r.fetch_id: (r.status, r.accepted) for r in P.decode_fetches(spark.createDataFrame(rows, schemas.QUOTE_PAYLOADS)).collect()}
-    assert got == {0: ("bad_json", False), 1: ("ok", True), 2: ("ok", False)}
+    assert got == {0: ("bad_json", False), 1: ("ok", True), 2: ("ok", False), 3: ("ok", True)} | {i: ("bad_json", False) for i in (4, 5, 6, 7)}

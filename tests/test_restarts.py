@@ -9,6 +9,7 @@ from quoteframe.operators import indicators as IND
 from quoteframe.plans import incremental as INC
 from quoteframe.plans import ingest as I
 from quoteframe.session import work_dir
+from quoteframe.sources import tables
 from quoteframe.sources.tables import MonthlyTable
 from quoteframe.streaming import payload_stream as PS
 from tests.compare import assert_rows_equal, rows_of
@@ -60,3 +61,27 @@ def test_a_repeated_stream_batch_reports_its_bars_again(spark):
     for _ in range(2):
         changed = PS.apply_price_batch(spark, fetch, table, f"{base}/work", 0)
         assert [(r.symbol, r.close) for r in changed.collect()] == [("X", 2.0)]
+
+
+def test_interrupted_copy_is_read_through_and_finished(spark, monkeypatch):
+    work = work_dir(spark, "test-copy")
+    row = lambda month, close: (1.0, 1.0, 1.0, close, 1, dt.date(2024, month, 1), "AAA")
+    table = tables.MonthlyTable(spark, f"{work}/prices", schemas.STOCK_PRICES)
+    table.create_if_absent(spark.createDataFrame([row(1, 1.0), row(2, 1.0), row(3, 1.0)], schemas.STOCK_PRICES))
+    closes = lambda: sorted((r.date.month, r.close) for r in table.read().collect())
+    whole = tables.restore_from_staging
+
+    def stops(target, staging):
+        # Only January arrives before the stop.
+        part = spark.read.schema(target._stored_schema()).parquet(staging).where("month = '2024-01'")
+        target._write(part, target.path, mode="overwrite", dynamic=True)
+        raise RuntimeError("made-up stop")
+
+    monkeypatch.setattr(tables, "restore_from_staging", stops)
+    with pytest.raises(RuntimeError):
+        table.upsert(spark.createDataFrame([row(1, 2.0), row(2, 2.0)], schemas.STOCK_PRICES), ["date", "symbol"], f"{work}/one")
+    assert closes() == [(1, 2.0), (2, 2.0), (3, 1.0)]
+    monkeypatch.setattr(tables, "restore_from_staging", whole)
+    table.upsert(spark.createDataFrame([row(3, 3.0)], schemas.STOCK_PRICES), ["date", "symbol"], f"{work}/two")
+    assert closes() == [(1, 2.0), (2, 2.0), (3, 3.0)]
+    assert table._pending_copy() is None

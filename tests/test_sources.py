@@ -20,14 +20,24 @@ def test_live_source_spreads_symbols_and_isolates_failures(spark):
     assert df.select("fetch_id").distinct().count() == 5
 
 
-def test_landed_files_keep_symbol_exactly(spark):
+def test_live_source_pauses_between_fetches(spark, monkeypatch):
+    waits = []
+    monkeypatch.setattr(live.time, "sleep", waits.append)
+    reader = live.QuoteApiReader({"symbols": "AAA,BBB,CCC", "partitions": "1", "fetch": "tests.fake_feed:fetch", "pause": "12"})
+    assert len([row for part in reader.partitions() for row in reader.read(part)]) == 3
+    assert waits == [12.0, 12.0]
+
+
+def test_landing_area_keeps_every_fetch_as_it_came(spark):
     from quoteframe import schemas
     import datetime as dt
 
-    t = dt.datetime(2024, 1, 4, 6)
-    rows = [(1, "007", t, t, 200, '{"Time Series (Daily)": {}}'), (2, "a b:c", t, t, 200, "{}\n{}"), (3, "X", t, t, None, None)]
+    t = dt.datetime(2024, 1, 4, 6, 0, 0, 123456)
+    rows = [(1, "007", t, t, 200, '{"Time Series (Daily)": {}}'), (2, "a b:c", t, t, 503, "{}\n{}"), (3, "X", t, t, None, None), (3, "X", t, t, None, None)]
     payloads = spark.createDataFrame(rows, schemas.QUOTE_PAYLOADS)
     root = f"{work_dir(spark, 'test-landing')}/landing"
     land_payloads(payloads, root)
-    got = sorted((r.fetch_id, r.symbol, r.payload, r.http_status) for r in read_landed_payloads(spark, root).collect())
-    assert got == [(1, "007", '{"Time Series (Daily)": {}}', 200), (2, "a b:c", "{}\n{}", 200)]
+    landed = read_landed_payloads(spark, root)
+    assert sorted(rows_of(landed.select(*payloads.columns)), key=lambda r: r[0]) == rows
+    audit = {r.symbol: tuple(r)[2:] for r in P.landed_payload_audit(landed).collect()}
+    assert audit == {"007": (1, 27, 1, 0, 0), "a b:c": (1, 5, 1, 0, 1), "X": (2, 0, 1, 1, 0)}

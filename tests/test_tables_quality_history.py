@@ -82,6 +82,7 @@ CHECK_QUERIES = [
     (Q.history_as_of, H.HISTORY_AS_OF_SQL),
     (Q.history_changes_between, H.HISTORY_CHANGES_BETWEEN_SQL),
     (Q.history_integrity, H.HISTORY_INTEGRITY_SQL),
+    (Q.indicator_drift, H.INDICATOR_DRIFT_SQL),
     (Q.snapshot_hard_delete, H.SNAPSHOT_HARD_DELETE_SQL),
     (Q.snapshot_change, H.SNAPSHOT_CHANGE_SQL),
     (Q.snapshot_insert, H.SNAPSHOT_INSERT_SQL),
@@ -145,6 +146,33 @@ def test_history_three_runs(spark, swap):
     assert H.history_integrity(history).count() == 0
 
 
+def test_indicator_drift_names_the_cause(spark):
+    days = [D(2024, 1, d) for d in range(1, 11)]
+    stored = [("REV", d, 1.0) for d in days] + [("INS", d, 1.0) for d in days if d != days[4]] + [("REM", d, 1.0) for d in days]
+    history = spark.createDataFrame([(d, s, v, 50.0, f"{s}{d}", T1, T1, None) for s, d, v in stored], schemas.CALC_HISTORY)
+    value = lambda s, d: 2.0 if (s, d) in {("REV", days[9]), ("INS", days[5]), ("REM", days[3]), ("REM", days[9])} else 1.0
+    bars = [(d, s, value(s, d), 50.0) for s in ("REV", "INS", "REM") for d in days if (s, d) != ("REM", days[1])]
+    bars.append((days[0], "NEW", 1.0, None))
+    got = rows_of(H.indicator_drift(history, spark.createDataFrame(bars, schemas.INDICATORS)).select("symbol", "date", "indicator", "cause"))
+    # The last row's span starts after the removed bar: the sixth earlier bar is the fourth day's.
+    assert sorted(got) == [
+        ("INS", days[5], "moving_avg_7d", "inserted"), ("REM", days[3], "moving_avg_7d", "removed"),
+        ("REM", days[9], "moving_avg_7d", "revised"), ("REV", days[9], "moving_avg_7d", "revised"),
+    ]
+
+
+def test_history_reads_filter_in_the_scan(spark, data_root):
+    for query in (Q.history_as_of, Q.current_versions, Q.history_changes_between):
+        plan = query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert "valid_" in plan.split("PushedFilters: [")[1].split("]")[0]
+
+
+def test_snapshot_compares_once(spark):
+    history = spark.createDataFrame([], schemas.CALC_HISTORY)
+    plan = H.snapshot_changes(history, _current(spark, 0, False), T1)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1
+
+
 def test_snapshot_refuses_repeated_keys(spark):
     cur = _current(spark, 0, False)
     with pytest.raises(ValueError):
