@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteframe.llm.tables import keep_rows, saved, with_row_ids
+from quoteframe.llm.tables import keep_rows, numbered_rows, numbered_texts, saved
 
 BLOCK_BYTES = 4096
 
@@ -33,11 +33,9 @@ def _numbered(distinct: DataFrame, *order: str) -> DataFrame:
     return distinct.sortWithinPartitions(*order).withColumn("name", F.monotonically_increasing_id())
 
 
-def _blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int, hash_bits: int) -> DataFrame:
+def _blocks(rows: DataFrame, block_bytes: int, hash_bits: int) -> DataFrame:
     """One row per block: row, pos, n (blocks of the text), hash, block; with doc_id and the digest at position 0."""
-    texts = with_row_ids(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "row").select(
-        "row", "doc_id", F.encode(single_spaced(F.col("text")), "UTF-8").alias("body")
-    )
+    texts = rows.select("row", "doc_id", F.encode(single_spaced(F.col("text")), "UTF-8").alias("body"))
     cut = F.expr(
         f"transform(sequence(0, greatest(cast(ceil(length(body) / {block_bytes}) as int) - 1, 0)), "
         f"i -> substring(body, i * {block_bytes} + 1, {block_bytes}))"
@@ -69,12 +67,13 @@ def _name_blocks(blocks: DataFrame) -> DataFrame:
     return alone.unionByName(blocks.join(shared, ["hash", "block"]).select(*out))
 
 
-def text_names(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES, hash_bits: int = 64) -> DataFrame:
+def text_names(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES, hash_bits: int = 64, row_col: str | None = None) -> DataFrame:
     """One row per document: row, doc_id, digest (SHA-256 of the text) and its identity (level, name).
 
     ``hash_bits`` below 64 makes different blocks share hashes; the identities stay exact.
+    ``row_col`` names the stored row number of ``docs``, if it has one.
     """
-    found = saved(_name_blocks(_blocks(docs, id_col, text_col, block_bytes, hash_bits)), "named-blocks")
+    found = saved(_name_blocks(_blocks(numbered_texts(docs, id_col, text_col, row_col), block_bytes, hash_bits)), "named-blocks")
     heads = found.where("pos = 0").select("row", "doc_id", "digest")
     done = found.where("n = 1").select("row", F.lit(0).alias("level"), "name")
     rest, level = found.where("n > 1").select("row", "pos", "n", "name"), 0
@@ -114,5 +113,6 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The stored table ``docs`` with one row of each group of equal texts, all columns kept."""
-    return keep_rows(docs, exact_groups(docs, id_col, text_col).where("kept"))
+    """``docs`` with one row of each group of equal texts, all columns kept."""
+    rows, row_col = numbered_rows(docs)
+    return keep_rows(rows, row_col, exact_groups(rows, id_col, text_col, row_col=row_col).where("kept"))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from quoteframe.functions.shipping import ship_package
 from quoteframe.llm.components import components
 from quoteframe.llm.shingles import mix, shingle_sets, word_hashes
-from quoteframe.llm.tables import keep_rows, saved, with_row_ids
+from quoteframe.llm.tables import keep_rows, numbered_rows, numbered_texts, saved
 from quoteframe.operators.joins import keep_keys
 
 ROWS_PER_BAND = 5
@@ -98,10 +98,6 @@ def _sketches(coordinates: np.ndarray) -> np.ndarray:
     return np.packbits(padded, axis=1).view(np.int64)
 
 
-def _hashed_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return with_row_ids(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "row")
-
-
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
     flat = np.concatenate(arrays) if arrays else np.empty(0, np.int64)
@@ -186,20 +182,21 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> D
     return saved(both.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"), "confirmed-links")
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """One row per document with the group of near duplicates it belongs to.
 
     Two documents are linked if the intersection of their shingle sets is at
     least ``percent`` hundredths of the union; a group is everything that links
     reach. Null texts and texts without words have no shingles and link with
     nothing. Repeated rows are copies of each other. Null ids sort last. Other
-    columns are not read. ``docs`` must be a stored table.
+    columns are not read. ``row_col`` names the stored row number of ``docs``, if
+    it has one.
 
     Returns row, doc_id, n_shingles, component_id (smallest id of the group) and
     kept (the row that stays).
     """
     ship_package(docs.sparkSession)
-    rows = _hashed_rows(docs, id_col, text_col)
+    rows = numbered_texts(docs, id_col, text_col, row_col)
     signed = saved(_signed(rows, width, bands_for(percent / 100)), "signatures")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     digest = ["n_shingles", "digest_a", "digest_b"]
@@ -253,5 +250,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The stored table ``docs`` with one row of each group of near duplicates, all columns kept."""
-    return keep_rows(docs, near_duplicates(docs, width, percent, id_col, text_col).where("kept"))
+    """``docs`` with one row of each group of near duplicates, all columns kept."""
+    rows, row_col = numbered_rows(docs)
+    return keep_rows(rows, row_col, near_duplicates(rows, width, percent, id_col, text_col, row_col).where("kept"))

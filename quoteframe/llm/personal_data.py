@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quoteframe.llm.tables import saved, with_row_ids
+from quoteframe.llm.tables import numbered_rows, numbered_texts, saved
 
 KINDS = ["email", "ip", "card", "phone"]
 #: Where a match of an earlier part cannot begin later in the same run of characters, the lookbehind says so, and
@@ -112,8 +112,8 @@ def _learned(finds: DataFrame) -> DataFrame:
     return instances.drop("kind").join(values, "value").select("row", "kind", start.alias("start"), (start + F.length("value")).alias("end"), "value")
 
 
-def _text_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return with_row_ids(docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")), "row")
+def _text_rows(docs: DataFrame, id_col: str, text_col: str, row_col: str | None = None) -> DataFrame:
+    return numbered_texts(docs, id_col, text_col, row_col).withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -121,8 +121,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Positions count code points, the end is exclusive, and both arrays are
     ordered by kind and start. Null texts are empty, texts without finds have
-    empty arrays, and repeated rows and ids are searched one by one. ``docs``
-    must be a stored table; its other columns are not read.
+    empty arrays, and repeated rows and ids are searched one by one. Other
+    columns are not read.
     """
     rows = _text_rows(docs, id_col, text_col)
     finds = saved(_finds(rows), "finds")
@@ -150,14 +150,15 @@ def _replaced(pattern: str, mark, text: str = "text") -> Column:
 
 
 def redact_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The stored table ``docs`` with every find replaced by its kind in angle brackets; all rows and columns stay.
+    """``docs`` with every find replaced by its kind in angle brackets; all rows and columns stay.
 
     Null texts stay null, and texts without finds stay as they are.
     """
-    finds = saved(_finds(_text_rows(docs, id_col, text_col)), "finds")
+    rows, row = numbered_rows(docs)
+    finds = saved(_finds(_text_rows(rows, id_col, text_col, row)), "finds")
     known = saved(_learned(finds).groupBy("row").agg(F.map_from_entries(F.array_distinct(F.collect_list(F.struct("value", "kind")))).alias("known")), "learned-in-rows")
-    text, row, values = (f"_redacted_{c}" for c in ("text", "row", "values"))
-    out = with_row_ids(docs, row).withColumn(text, F.col(text_col))
+    text, values = "_redacted_text", "_redacted_values"
+    out = rows.withColumn(text, F.col(text_col))
     out = out.join(known.select(F.col("row").alias(row), F.col("known").alias(values)), row, "left")
     tag = lambda kind: F.concat(F.lit("<"), kind, F.lit(">"))
     value = lambda found: F.regexp_extract(found, r"^[^\p{L}\p{N}+(]*+(.*?)[^\p{L}\p{N})]*$", 1)
@@ -166,4 +167,4 @@ def redact_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str
         _replaced(INSTANCE, lambda found: F.coalesce(F.replace(found, value(found), tag(known_kind(found))), found), text)))
     for kind in KINDS:
         out = out.withColumn(text, _replaced(PATTERNS[kind], lambda found, k=kind: F.when(is_valid(k, found), tag(F.lit(k))).otherwise(found), text))
-    return out.select(*[F.col(text).alias(c) if c == text_col else docs[c] for c in docs.columns])
+    return out.select(*[F.col(text).alias(c) if c == text_col else rows[c] for c in docs.columns])

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quoteframe.functions.shipping import ship_package
 from quoteframe.llm.byte_windows import RangeHashes, anchored_runs
-from quoteframe.llm.tables import saved, with_row_ids
+from quoteframe.llm.tables import numbered_texts, saved
 
 COLLECTION_ROWS = 20_000
 
@@ -132,7 +132,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, id_col: str = "doc_id", t
     else too, in the same document or another one; overlaps count, and all
     strings are judged on the whole input. Null texts are empty, texts shorter
     than the window stay whole, and repeated rows are copies of each other.
-    ``docs`` must be a stored table; its other columns are not read.
+    Other columns are not read.
 
     Returns doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 and,
     with ``with_text``, the remaining bytes as ``kept`` (a cut may fall inside a
@@ -140,7 +140,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, id_col: str = "doc_id", t
     """
     ship_package(docs.sparkSession)
     gram = max(1, window * 2 // 5)
-    texts = with_row_ids(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "row").select("row", "doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("body"))
+    texts = numbered_texts(docs, id_col, text_col).select("row", "doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("body"))
     segments = saved(_segments(texts.select("row", "body"), window, gram), "segments")
     anchors = segments.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("mixed")).where("n > 1")
     shared = saved(segments.join(saved(anchors, "shared-anchors"), "anchor"), "shared-segments")

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from quoteframe.llm.exact_dedup import drop_exact_copies, exact_groups
-from quoteframe.llm.minhash_dedup import near_duplicates
+from quoteframe.llm.minhash_dedup import drop_near_duplicates, near_duplicates
+from quoteframe.llm.personal_data import redact_personal_data
 from quoteframe.llm.repeated_passages import remove_repeats
 from quoteframe.llm.tables import saved
 from quoteframe.llm.vector_dedup import near_vectors
@@ -90,6 +91,22 @@ def test_repeated_passages_match_brute_force(spark, window):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == expected
 
 
+@pytest.mark.parametrize("operator", [drop_exact_copies, drop_near_duplicates, redact_personal_data, remove_repeats])
+def test_results_stay_with_their_rows_when_files_are_split_anew(spark, operator):
+    texts = [f"Reach us by telephone number: {'+1 555 010' if i % 8 else '555-010'} {i // 2:04d} today" for i in range(64)]
+    passage = "".join(random.Random(6).choices("abcdefgh", k=450))
+    texts += [f"{i} {passage}" if i % 5 == 0 else f"text {i // 2} alone" for i in range(64)]
+    docs = saved(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(16, "doc_id"), "test-documents")
+    expected = sorted(map(str, operator(docs).collect()))
+    result, setting = operator(docs), "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "4m")
+    try:
+        assert sorted(map(str, result.collect())) == expected
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def test_near_vectors_count_links_of_usable_vectors(spark):
     rng = np.random.default_rng(5)
     one = rng.normal(size=16)
