@@ -11,6 +11,10 @@ more symbol of every document and splits the groups that had a common prefix so
 far. Two windows are equal exactly if their documents are still together after
 the window's symbols on both sides of the anchor. The number of rounds is
 bounded by the window, not by the length of the texts.
+
+A passage with very many different surroundings gives one anchor very many
+segments. Those are not ordered in one place: their windows are hashed, and
+Spark counts equal ones, which spreads a single anchor over all tasks.
 """
 
 from __future__ import annotations
@@ -26,9 +30,12 @@ from pyspark.sql import functions as F
 
 from quoteframe.functions.shipping import ship_package
 from quoteframe.llm.byte_windows import RangeHashes, anchored_runs
+from quoteframe.llm.shingles import mix
 from quoteframe.llm.tables import numbered_texts, saved
 
 COLLECTION_ROWS = 20_000
+#: An anchor with more segments than this is spread over tasks.
+ANCHOR_ROWS = 5_000
 
 
 def _segments(rows: DataFrame, window: int, gram: int) -> DataFrame:
@@ -61,12 +68,12 @@ def _sides(rows: DataFrame, window: int, gram: int) -> DataFrame:
                 for s in segments.as_py():
                     at = s["start"] + s["place"]
                     before, after = body[max(0, at - most) : at][::-1], body[at + gram : at + gram + most]
-                    out.append((s["anchor"], s["digest"], s["windows"], s["place"], s["copies"], before.ljust(most, b"\0"), after.ljust(most, b"\0")))
+                    out.append((s["anchor"], s["digest"], s["windows"], s["place"], s["copies"], s["spread"], before.ljust(most, b"\0"), after.ljust(most, b"\0")))
             if out:
-                kinds = [pa.int64()] * 5 + [pa.binary()] * 2
-                yield pa.RecordBatch.from_arrays([pa.array(c, type=k) for c, k in zip(zip(*out), kinds)], ["anchor", "digest", "windows", "place", "copies", "before", "after"])
+                kinds = [pa.int64()] * 5 + [pa.bool_()] + [pa.binary()] * 2
+                yield pa.RecordBatch.from_arrays([pa.array(c, type=k) for c, k in zip(zip(*out), kinds)], ["anchor", "digest", "windows", "place", "copies", "spread", "before", "after"])
 
-    return rows.mapInArrow(read, "anchor long, digest long, windows long, place long, copies long, before binary, after binary")
+    return rows.mapInArrow(read, "anchor long, digest long, windows long, place long, copies long, spread boolean, before binary, after binary")
 
 
 def _prefix_groups(start: np.ndarray, symbols: np.ndarray) -> list[np.ndarray]:
@@ -100,6 +107,33 @@ def _repeats(window: int, gram: int):
     return order
 
 
+def _spread_repeats(sides: DataFrame, window: int, gram: int) -> DataFrame:
+    """What ``_repeats`` finds, by counting the hashes of all windows of the segments."""
+    most = window - gram
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["anchor", "digest", "windows", "place", "copies"]
+        for batch in batches:
+            for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
+                found = []
+                for *segment, before, after in zip(*(part.column(c).to_pylist() for c in [*names, "before", "after"])):
+                    anchor, digest, windows, place, copies = segment
+                    at = np.arange(windows)
+                    # The anchor is equal in all of them, so a window is told by the bytes around it and its anchor's place.
+                    first = most - place + at
+                    around = RangeHashes(np.frombuffer(before[::-1] + after, dtype=np.uint8)).of(first, first + most)
+                    key = mix(around + first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+                    found.append((np.full(windows, anchor), np.full(windows, digest), at, key, np.full(windows, copies)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["anchor", "digest", "at", "key", "copies"])
+
+    windows = sides.mapInArrow(cut, "anchor long, digest long, at long, key long, copies long")
+    again = saved(windows.groupBy("anchor", "key").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor", "key"), "windows-found-again")
+    places = windows.drop("copies").join(again, ["anchor", "key"]).groupBy("anchor", "digest").agg(F.collect_list("at").alias("at"))
+    edge = lambda step: F.array_sort(F.array_except("at", F.transform("at", lambda a: a + step)))
+    runs = places.select("anchor", "digest", F.explode(F.arrays_zip(edge(1).alias("first"), edge(-1).alias("last"))).alias("run"))
+    return runs.select("anchor", "digest", "run.first", (F.col("run.last") - F.col("run.first") + 1).alias("n"))
+
+
 def _without(rows: DataFrame, window: int, with_text: bool) -> DataFrame:
     """Cut the windows that ``repeats`` lists out of every body."""
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *(["kept"] if with_text else [])]
@@ -147,14 +181,17 @@ def remove_repeats(docs: DataFrame, window: int = 400, id_col: str = "doc_id", t
     whole = shared.where("NOT mixed").select("row", F.col("start").alias("first"), F.col("windows").alias("n"))
     mixed = shared.where("mixed")
     fields = ["row", "start", "place", "windows"]
-    kinds = mixed.groupBy("anchor", "digest").agg(F.min(F.struct(*fields)).alias("one"), F.count("*").alias("copies"))
-    listed = saved(kinds.groupBy("one.row").agg(F.collect_list(F.struct("one.start", "one.place", "one.windows", "anchor", "digest", "copies")).alias("segments")), "segments-to-read")
+    kinds = mixed.groupBy("anchor", "digest").agg(F.min(F.struct(*fields)).alias("one"), F.count("*").alias("copies"), (F.first("n") > ANCHOR_ROWS).alias("spread"))
+    listed = saved(kinds.groupBy("one.row").agg(F.collect_list(F.struct("one.start", "one.place", "one.windows", "anchor", "digest", "copies", "spread")).alias("segments")), "segments-to-read")
     sides = saved(_sides(texts.select("row", "body").join(listed, "row").select("body", "segments"), window, gram), "segment-sides")
-    collections = 1 + sides.count() // COLLECTION_ROWS
+    together, spread = sides.where("NOT spread").drop("spread"), sides.where("spread")
+    collections = 1 + together.count() // COLLECTION_ROWS
     repeats = saved(
-        sides.withColumn("collection", F.pmod("anchor", F.lit(collections))).groupBy("collection").applyInPandas(_repeats(window, gram), "anchor long, digest long, first long, n long"),
+        together.withColumn("collection", F.pmod("anchor", F.lit(collections))).groupBy("collection").applyInPandas(_repeats(window, gram), "anchor long, digest long, first long, n long"),
         "repeated-windows",
     )
+    if not spread.isEmpty():
+        repeats = repeats.unionByName(saved(_spread_repeats(spread, window, gram), "repeated-windows"))
     parts = mixed.select("row", "start", "anchor", "digest").join(repeats, ["anchor", "digest"]).select("row", (F.col("start") + F.col("first")).alias("first"), "n")
     runs = saved(whole.unionByName(parts).groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("repeats")), "repeated-runs")
     return _without(texts.join(runs, "row", "left").select("doc_id", "body", "repeats"), window, with_text)

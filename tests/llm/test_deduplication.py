@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from quoteframe.llm import repeated_passages
 from quoteframe.llm.exact_dedup import drop_exact_copies, exact_groups
 from quoteframe.llm.minhash_dedup import drop_near_duplicates, near_duplicates
 from quoteframe.llm.personal_data import redact_personal_data
@@ -91,6 +92,28 @@ def test_repeated_passages_match_brute_force(spark, window):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == expected
 
 
+def test_a_passage_with_many_surroundings_is_not_ordered_in_one_task(spark, monkeypatch):
+    rng = random.Random(3)
+    text = lambda k: "".join(rng.choices("abcdefghijklmnop", k=k))
+    passage, usual = text(70), repeated_passages._repeats
+    texts = [text(rng.randrange(20, 60)) + passage + text(rng.randrange(40)) for _ in range(6000)]
+
+    def watched(window, gram):
+        order = usual(window, gram)
+
+        def run(collection):
+            assert collection["anchor"].value_counts().max() <= 5000
+            return order(collection)
+
+        return run
+
+    monkeypatch.setattr(repeated_passages, "_repeats", watched)
+    counts = Counter(t[i : i + 50] for t in texts for i in range(len(t) - 49))
+    gone = [len({j for i in range(len(t) - 49) if counts[t[i : i + 50]] > 1 for j in range(i, i + 50)}) for t in texts]
+    got = remove_repeats(_stored(spark, [(i, t, 0, "") for i, t in enumerate(texts)]), 50, with_text=False).collect()
+    assert {r.doc_id: r.n_removed for r in got} == dict(enumerate(gone))
+
+
 @pytest.mark.parametrize("operator", [drop_exact_copies, drop_near_duplicates, redact_personal_data, remove_repeats])
 def test_results_stay_with_their_rows_when_files_are_split_anew(spark, operator):
     texts = [f"Reach us by telephone number: {'+1 555 010' if i % 8 else '555-010'} {i // 2:04d} today" for i in range(64)]
