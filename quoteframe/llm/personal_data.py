@@ -4,9 +4,10 @@ Mail addresses, IP addresses, card numbers and phone numbers are found by their
 form. These finds are seeds: the words around them are patterns, a pattern's
 confidence is the share of its instances that are known to be of one kind, and
 an unknown instance inherits the confidence of the patterns it occurs in. The
-graph of patterns and instances is scored for a few rounds, so instances that
-were learned lend support to further patterns. Identifier-like instances that
-end with a high score are personal data wherever they occur.
+graph of patterns and instances is scored for a few rounds, and identifier-like
+instances that end with a high score are personal data wherever they occur. They
+then count as known and lend support to further patterns, which are scored the
+same way, until nothing new is found.
 
 Only built-in functions run. Texts are scanned once for all patterns and are
 never shuffled; what moves are the finds, counted per pattern and instance.
@@ -80,27 +81,40 @@ def learn_identifiers(instances: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
     ``instances`` has value, before and after (the texts around). Contexts are
     the two words before, and the word before with the word after. Contexts need
-    a few different seeds to count at all.
+    a few different known instances to count at all: seeds, or identifiers that
+    were learned from other contexts.
     """
     words = lambda text, pattern: F.lower(F.regexp_extract(text, pattern, 1))
     last_two, last, following = words(F.col("before"), r"(\S{1,30}\s+\S{1,30})\s*$"), words(F.col("before"), r"(\S{1,30})\s*$"), words(F.col("after"), r"^\s*(\S{1,30})")
     contexts = F.array(F.when(last_two != "", F.concat(last_two, F.lit(" _"))), F.when((last != "") & (following != ""), F.concat(last, F.lit(" _ "), following)))
     edges = instances.select("value", F.explode(contexts).alias("context")).where("context IS NOT NULL").distinct().withColumn("seed", _seed_kind(F.col("value")))
     edges = saved(edges, "context-instances")
-    seeded = edges.groupBy("context").agg(F.count("seed").alias("seeds"), F.count("*").alias("n")).where((F.col("seeds") >= LEAST_SEEDS) & (F.col("seeds") < F.col("n")))
-    edges = saved(edges.join(saved(seeded.select("context", "n"), "seeded-contexts"), "context"), "seeded-instances")
-    scores = edges.where("seed IS NOT NULL").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct()
-    scores = seeds = saved(scores, "instance-scores")
-    for _ in range(rounds if not edges.isEmpty() else 0):
-        trust = edges.join(scores, "value").groupBy("context", "kind").agg((F.sum("score") / F.first("n")).alias("confidence"))
-        trust = saved(trust, "context-scores")
-        unknown = edges.where("seed IS NULL").select("value", "context")
-        doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-6)))))
-        learned = unknown.join(trust, "context").groupBy("value", "kind").agg((1 - doubt).alias("score"))
-        scores = saved(learned.unionByName(seeds), "instance-scores")
-    unknown = edges.where("seed IS NULL").select("value").distinct()
-    best = scores.join(unknown, "value", "left_semi").groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best"))
-    return best.where((F.col("best.score") >= LEAST_SCORE) & (F.length(F.regexp_replace("value", "[^0-9@]", "")) >= 5)).select("value", "best.kind")
+    # A smaller context never has enough known instances and an unknown one besides.
+    sizes = saved(edges.groupBy("context").agg(F.count("*").alias("n")).where(F.col("n") > LEAST_SEEDS), "context-sizes")
+    edges = saved(edges.join(sizes, "context"), "shared-contexts")
+    known = edges.where("seed IS NOT NULL").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score"), F.lit(False).alias("learned")).distinct()
+    known = saved(known, "known-instances")
+    while True:
+        support = edges.join(known, "value").groupBy("context").agg(F.count("*").alias("known"), F.first("n").alias("n"))
+        trusted = saved(support.where((F.col("known") >= LEAST_SEEDS) & (F.col("known") < F.col("n"))).select("context"), "trusted-contexts")
+        found = saved(_confident(saved(edges.join(trusted, "context", "left_semi"), "trusted-instances"), known, rounds), "new-identifiers")
+        if found.isEmpty():
+            return known.where("learned").select("value", "kind")
+        known = saved(known.unionByName(found.withColumn("learned", F.lit(True))), "known-instances")
+
+
+def _confident(edges: DataFrame, known: DataFrame, rounds: int) -> DataFrame:
+    """``value, kind, score`` of the instances in ``edges`` that are not known yet and end with a high score."""
+    unknown = saved(edges.join(known, "value", "left_anti").select("value", "context"), "unknown-instances")
+    scores = seeds = known.select("value", "kind", "score")
+    doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-6)))))
+    learned = seeds.limit(0)
+    for _ in range(rounds if not unknown.isEmpty() else 0):
+        trust = saved(edges.join(scores, "value").groupBy("context", "kind").agg((F.sum("score") / F.first("n")).alias("confidence")), "context-scores")
+        learned = saved(unknown.join(trust, "context").groupBy("value", "kind").agg((1 - doubt).alias("score")), "instance-scores")
+        scores = learned.unionByName(seeds)
+    best = learned.groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best"))
+    return best.where((F.col("best.score") >= LEAST_SCORE) & (F.length(F.regexp_replace("value", "[^0-9@]", "")) >= 5)).select("value", "best.kind", "best.score")
 
 
 def _learned(finds: DataFrame) -> DataFrame:

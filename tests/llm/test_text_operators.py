@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quoteframe.llm.packing import pack_documents
-from quoteframe.llm.personal_data import find_personal_data, redact_personal_data, span_text
+from quoteframe.llm.personal_data import find_personal_data, learn_identifiers, redact_personal_data, span_text
 from quoteframe.llm.quality import score_documents
 from quoteframe.llm.sampled_pieces import decode_pieces, encode_sampled
 from quoteframe.llm.sharding import assign_shards
@@ -76,6 +76,15 @@ def test_urls_follow_the_longest_rule_then_links(spark):
     assert got[5] == ("fan.test", "/y", None, "block") and got[6] == got[7] == ("", "", None, "allow")
 
 
+def test_learned_identifiers_open_further_contexts(spark):
+    number, caller = ("by telephone number: ", " today"), ("The caller id was ", " again")
+    rows = [(f"+1 555 010 {i:04d}", *number) for i in range(40)]
+    rows += [(f"555-010-70{i:02d}", *context) for i in range(8) for context in (number, caller)]
+    rows += [("555-010-9999", *caller)] + [(f"1{i:04d}", "in the year ", " or so") for i in range(20)]
+    found = learn_identifiers(spark.createDataFrame(rows, "value string, before string, after string")).collect()
+    assert {tuple(r) for r in found} == {(v, "phone") for v in ["555-010-9999", *(f"555-010-70{i:02d}" for i in range(8))]}
+
+
 def test_personal_data_is_found_learned_and_hidden(spark):
     seeds = [f"Reach us by telephone number: +1 555 010 {i:04d} today" for i in range(40)]
     texts = [*seeds, "Reach us by telephone number: 555-010-7777 today", "é a@b.test, 10.0.0.300 and 10.0.0.3", None, "clean text 42"]
