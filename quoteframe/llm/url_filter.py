@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from quoteframe.llm.tables import saved
 
 DAMPING = 0.85
-ROUNDS = 8
+#: Scores are final when a round changes them by less than this in total.
+TOLERANCE = 1e-6
 _LINK = r"(?i)\bhref\s{0,9}=\s{0,9}[\"']?([^\"'\s>]++)"
 
 
@@ -60,11 +61,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.select("source", target.alias("target")).where("target <> '' AND source <> target").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def spread_scores(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def spread_scores(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """``host, trust, distrust`` after spreading ``seeds`` (the same columns) over ``links``.
 
     Trust follows the links in proportion to a host's outgoing links, distrust
-    runs against them in proportion to its incoming ones.
+    runs against them in proportion to its incoming ones. Rounds go on until the
+    scores change by less than ``tolerance`` in total and reach no further host.
     """
     share = lambda end: F.col("links") / F.col(f"{end}_links")
     out = links.groupBy("source").agg(F.sum("links").alias("source_links"))
@@ -77,11 +79,17 @@ def spread_scores(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> D
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score")).where("score > 0")
     start = saved(start, "host-seeds")
     scores = start
-    if not ways.isEmpty():
-        for _ in range(rounds):
+    if not ways.isEmpty() and not start.isEmpty():
+        moving = True
+        while moving:
             given = ways.join(scores.withColumnRenamed("host", "giver"), ["kind", "giver"]).select("host", "kind", (F.col("share") * F.col("score") * DAMPING).alias("score"))
             kept = start.withColumn("score", F.col("score") * (1 - DAMPING))
-            scores = saved(given.unionByName(kept).groupBy("host", "kind").agg(F.sum("score").alias("score")), "host-scores")
+            last = scores.select("host", "kind", F.lit(0.0).alias("score"), F.col("score").alias("before"))
+            both = given.unionByName(kept).withColumn("before", F.lit(None).cast("double")).unionByName(last)
+            stored = saved(both.groupBy("host", "kind").agg(F.sum("score").alias("score"), F.sum("before").alias("before")), "host-scores")
+            change = stored.agg(F.sum(F.abs(F.col("score") - F.coalesce("before", F.lit(0.0)))).alias("total"), F.count_if(F.col("before").isNull()).alias("reached")).first()
+            moving = change["total"] >= tolerance or change["reached"] > 0
+            scores = stored.drop("before")
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 

@@ -12,7 +12,7 @@ from quoteframe.llm.quality import score_documents
 from quoteframe.llm.sampled_pieces import decode_pieces, encode_sampled
 from quoteframe.llm.sharding import assign_shards
 from quoteframe.llm.tables import saved
-from quoteframe.llm.url_filter import Rule, judge_urls
+from quoteframe.llm.url_filter import Rule, judge_urls, spread_scores
 
 TEXTS = ["A  small text, isn't it?", "", None, "▁x ▁ 日本語\n🎉", "x" * 5000, "word " * 3000, "<|endoftext|> ΑΣ 1234", "same", "same"]
 
@@ -76,6 +76,13 @@ def test_urls_follow_the_longest_rule_then_links(spark):
     assert got[5] == ("fan.test", "/y", None, "block") and got[6] == got[7] == ("", "", None, "allow")
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    links = spark.createDataFrame([(f"h{i + 1}", f"h{i}", 1) for i in range(11)], "source string, target string, links long")
+    seeds = spark.createDataFrame([("h0", 0.0, 1.0)], "host string, trust double, distrust double")
+    scores = {r.host: r.distrust for r in spread_scores(links, seeds).collect()}
+    assert len(scores) == 12 and all(abs(scores[f"h{i}"] - 0.15 * 0.85**i) < 1e-6 for i in range(12))
+
+
 def test_learned_identifiers_open_further_contexts(spark):
     number, caller = ("by telephone number: ", " today"), ("The caller id was ", " again")
     rows = [(f"+1 555 010 {i:04d}", *number) for i in range(40)]
