@@ -74,7 +74,8 @@ SCALE = 10.0
 def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_rows: int = TRAINING_ROWS) -> np.ndarray:
     """Weights learned from ``labels`` (columns ``id_col`` and ``quality``, 1 for good text).
 
-    At most ``max_rows`` labelled rows are used, chosen by a hash of their id.
+    At most ``max_rows`` labelled rows are used, chosen by a hash of their id. Of
+    documents with one id, the text that sorts first is used.
     Null ids, other labels than 0 and 1, and labels without a document are left
     out; without any labelled row all weights are 0 and every score is 0.5.
     """
@@ -83,7 +84,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     words, shapes = word_and_shape_hashes(F.col("text"))
     # The chosen labels are at most max_rows small rows.
-    found = texts.join(F.broadcast(chosen), "id").select("id", "label", words.alias("words"), shapes.alias("shapes"))
+    chosen = chosen.groupBy("id").agg(F.collect_list("label").alias("labels"))
+    found = texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text").alias("text"), F.first("labels").alias("labels"))
+    found = found.select("id", "text", F.explode("labels").alias("label")).select("id", "label", words.alias("words"), shapes.alias("shapes"))
     table = found.toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
     rows = [(w.values.to_numpy(), s.values.to_numpy(), y) for w, s, y in zip(table["words"], table["shapes"], table["label"].to_pylist())]
     return _train(rows)

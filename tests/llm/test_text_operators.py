@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quoteframe.llm import quality
 from quoteframe.llm.packing import pack_documents
 from quoteframe.llm.personal_data import find_personal_data, learn_identifiers, redact_personal_data, span_text
 from quoteframe.llm.quality import score_documents
@@ -65,6 +66,13 @@ def test_quality_is_learned_from_labels(spark):
     assert all(0 <= s <= 1 for s in scores.values()) and len(scores) == 302
 
 
+def test_training_takes_one_document_for_each_label(spark, monkeypatch):
+    docs = spark.createDataFrame([(i % 2, f"text {i % 2}") for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, quality int")
+    monkeypatch.setattr(quality, "_train", len)
+    assert quality.train_quality(docs, labels) == 2
+
+
 def test_urls_follow_the_longest_rule_then_links(spark):
     link = '<a href="http://shop.test/x">x</a>'
     rows = [(1, "http://A.org/en/1", link), (2, "http://a.org/es/1", None), (3, "http://shop.test/x", ""), (4, "http://bad.test/?q", ""), (5, "http://fan.test/y#z", '<a href=//bad.test/>'), (6, None, link), (7, "no scheme", None)]
