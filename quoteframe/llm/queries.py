@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteframe.llm.exact_dedup import exact_groups
 from quoteframe.llm.minhash_dedup import near_duplicates
+from quoteframe.llm.mixing import mix_sources
 from quoteframe.llm.packing import pack_documents
 from quoteframe.llm.personal_data import KINDS, find_personal_data, span_text
 from quoteframe.llm.quality import score_documents
@@ -14,6 +15,7 @@ from quoteframe.llm.repeated_passages import remove_repeats
 from quoteframe.llm.sampled_pieces import decode_pieces, encode_sampled
 from quoteframe.llm.sharding import assign_shards
 from quoteframe.llm.tables import corpus_table
+from quoteframe.llm.token_alignment import align_documents
 from quoteframe.llm.url_filter import Rule, judge_urls
 from quoteframe.llm.vector_dedup import near_vectors
 
@@ -93,3 +95,13 @@ def sampled_segmentations(spark: SparkSession, base_dir: str) -> DataFrame:
     encoded = encode_sampled(corpus_table(spark, base_dir, "documents"))
     same = decode_pieces(F.col("pieces")).eqNullSafe(F.col("text"))
     return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", same.alias("lossless"))
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that weighs sources 3, 1, 2 in turn and has 1.5 times all words."""
+    return mix_sources(corpus_table(spark, base_dir, "documents"), weights=[3, 1, 2], share=1.5, most_repeats=2)
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document, how the tokens of a byte-level and a sentence-piece tokenizer overlap."""
+    return align_documents(corpus_table(spark, base_dir, "documents"))

@@ -13,7 +13,7 @@ _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)").fullmatch
 _MOST_WORDS = 600_000
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that byte-level BPE writes for each byte: printable Latin-1 stands for itself, the rest follows from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = iter(range(256, 512))
@@ -31,7 +31,7 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.merge = self.tokenizer.model.tokenize
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.parts: dict[str, bytes] = {}
 
     def _part(self, letters: str) -> bytes:
