@@ -111,7 +111,9 @@ class Aligner:
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode chunks that are new, and add their tokens to the pools."""
-        new = list(map(self.a.encode_ordinary, chunks)), self.b.encode([c[1:] for c in chunks], num_threads=1)
+        # B puts a space before every text but an empty one.
+        space = [self.b.piece_to_id(_SPACE)]
+        new = list(map(self.a.encode_ordinary, chunks)), [ids or space for ids in self.b.encode([c[1:] for c in chunks], num_threads=1)]
         self.pools = [pa.concat_arrays([old, _as_lists(ids)]) for old, ids in zip(self.pools, new)]
 
     def _encode(self, texts: list[str | None]) -> list[pa.ListArray]:
