@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteframe.operators import bar_history as BH
 from quoteframe.operators import bars as B
+from quoteframe.operators import comovement as CM
 from quoteframe.operators import forecast as FC
 from quoteframe.operators import history as H
 from quoteframe.operators import indicators as IND
@@ -23,6 +25,7 @@ from quoteframe.plans import analytics as AN
 from quoteframe.plans import forecasting as FJ
 from quoteframe.plans import incremental as INC
 from quoteframe.plans import ingest as I
+from quoteframe.plans import warehouse as WH
 from quoteframe.session import work_dir
 from quoteframe.sources.tables import read_table
 
@@ -84,6 +87,21 @@ def rsi_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     return IND.rsi_signals(_t(spark, base_dir, "stock_prices"))
 
 
+def rsi_trades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every purchase of a rule that buys oversold symbols and sells them when overbought."""
+    return IND.rsi_trades(_t(spark, base_dir, "stock_prices"))
+
+
+def correlated_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol, the ten others whose daily returns move most closely with its own."""
+    return CM.correlated_symbols(_t(spark, base_dir, "stock_prices"))
+
+
+def similar_price_courses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol, the past courses of others most like its latest 60 bars, and how prices moved after them."""
+    return CM.similar_price_courses(_t(spark, base_dir, "stock_prices"))
+
+
 def rsi_breadth_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per trading date: symbol count and approximate 10th, 50th and 90th RSI percentiles."""
     return IND.rsi_breadth_approx(stock_indicators(spark, base_dir))
@@ -260,6 +278,21 @@ def arima_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return FC.arima_fit(_t(spark, base_dir, "stock_prices"))
 
 
+def arima_order_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol, how many past moves its forecast model should use."""
+    return FC.arima_order_search(_t(spark, base_dir, "stock_prices"))
+
+
+def forecast_next_bar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored forecast beside the first close traded on or after its date."""
+    return FC.forecast_next_bar(_t(spark, base_dir, "predicted_prices"), _t(spark, base_dir, "stock_prices"))
+
+
+def forecast_interval_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol, whether the stored 95% intervals hold the share of closes that they promise."""
+    return FC.interval_coverage(_t(spark, base_dir, "predicted_intervals"), _t(spark, base_dir, "stock_prices"))
+
+
 def arima_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seven recursive forecasts per symbol from fixed AR coefficients on the differenced closes."""
     return FC.arima_forecast(_t(spark, base_dir, "stock_prices"), FIXED_PHI)
@@ -408,6 +441,27 @@ def analytics_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return AN.history_table(spark, out.history).read()
 
 
+def history_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild a lost indicator history from the landed payloads, as if every nightly run had happened."""
+    table = AN.history_table(spark, f"{work_dir(spark, 'history_rebuild')}/calc_history")
+    table.create_if_absent(BH.rebuild_history(_t(spark, base_dir, "quote_payloads")))
+    return table.read()
+
+
+def point_in_time_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every daily bar as it was known at each moment, so that backtests see no price before it arrived."""
+    path = f"{work_dir(spark, 'point_in_time_prices')}/price_history"
+    BH.point_in_time_prices(_t(spark, base_dir, "quote_payloads")).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def publish_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish prices, forecasts, indicators and history under their names, and read each by its name."""
+    tables = (_t(spark, base_dir, name) for name in ("stock_prices", "predicted_prices", "calc_history"))
+    WH.publish_warehouse(spark, *tables, root=work_dir(spark, "warehouse"))
+    return WH.describe_warehouse(spark)
+
+
 # ------------------------------------------------------------------ streams
 
 PAYLOAD_FILE = "quote_payloads.parquet"

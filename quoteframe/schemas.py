@@ -50,6 +50,10 @@ PREDICTED_PRICES = T.StructType(
     ]
 )
 
+PREDICTED_INTERVALS = T.StructType(
+    PREDICTED_PRICES.fields + [T.StructField("lower_95", T.DoubleType()), T.StructField("upper_95", T.DoubleType())]
+)
+
 INDICATORS = T.StructType(
     [
         T.StructField("date", T.DateType()),
@@ -78,5 +82,6 @@ BY_NAME = {
     "quote_payloads": QUOTE_PAYLOADS,
     "stock_prices": STOCK_PRICES,
     "predicted_prices": PREDICTED_PRICES,
+    "predicted_intervals": PREDICTED_INTERVALS,
     "calc_history": CALC_HISTORY,
 }

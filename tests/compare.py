@@ -9,7 +9,7 @@ import math
 
 import duckdb
 
-TABLES = ["tickers", "quote_payloads", "stock_prices", "predicted_prices", "calc_history"]
+TABLES = ["tickers", "quote_payloads", "stock_prices", "predicted_prices", "predicted_intervals", "calc_history"]
 
 
 def _norm(v, places):
