@@ -137,6 +137,8 @@ QUERIES_WITH_SQL = [
     (Q.arima_forecast, FC.ARIMA_FORECAST_SQL),
     (Q.forecast_calendar, FC.FORECAST_CALENDAR_SQL),
     (Q.forecast_accuracy, FC.FORECAST_ACCURACY_SQL),
+    (Q.forecast_next_bar, FC.FORECAST_NEXT_BAR_SQL),
+    (Q.forecast_interval_coverage, FC.INTERVAL_COVERAGE_SQL),
 ]
 
 
@@ -183,3 +185,58 @@ def test_extreme_closes_do_not_touch_other_series():
     assert status.tolist() == ["ok", "ok", "no_fit"]
     np.testing.assert_allclose(phi[1], alone[0], atol=1e-8)
     np.testing.assert_allclose(phi[0], alone[0], atol=1e-6)
+
+
+def _normal_log_density(x, phi, sigma2):
+    """Log-density of differences ``x`` under a stationary AR model, from its full covariance matrix."""
+    weights = [1.0]
+    for j in range(1, 4000):
+        weights.append(sum(phi[i] * weights[j - 1 - i] for i in range(min(len(phi), j))))
+    w = np.array(weights)
+    cov = sigma2 * np.array([w[: len(w) - k] @ w[k:] for k in range(len(x))])[np.abs(np.subtract.outer(np.arange(len(x)), np.arange(len(x))))]
+    return -0.5 * (len(x) * np.log(2 * np.pi) + np.linalg.slogdet(cov)[1] + x @ np.linalg.solve(cov, x))
+
+
+def test_order_likelihoods_equal_the_full_density(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(0, 3, 59)
+    for t in range(2, 59):
+        x[t] += 0.6 * x[t - 1] - 0.3 * x[t - 2]
+    series = [np.cumsum(np.r_[100.0, x]), np.cumsum(rng.normal(size=14)), np.ones(30), np.arange(5.0)]
+    found = arima.order_likelihoods(series)
+    assert found[2] is None and found[3] is None
+    for s, likelihoods in zip(series[:2], found):
+        moves = np.diff(s)
+        assert likelihoods[0] == pytest.approx(_normal_log_density(moves, [], np.mean(moves**2)))
+        assert (np.diff(likelihoods) > -1e-9).all()
+        for p in range(1, 6):
+            phi, sigma2, _ = arima.fit_ar_exact(moves[None], np.array([len(moves)]), p)
+            assert likelihoods[p] >= _normal_log_density(moves, phi[0], sigma2[0]) - 1e-6
+            assert likelihoods[p] == pytest.approx(_normal_log_density(moves, phi[0], sigma2[0]), abs=1e-3)
+
+
+def test_order_search_marks_the_least_criterion(spark, data_root):
+    rows = Q.arima_order_search(spark, f"{data_root}/sf0.1").collect()
+    by_symbol = {}
+    for r in rows:
+        assert r.aic == pytest.approx(2 * (r.p + 1) - 2 * r.log_likelihood)
+        by_symbol.setdefault(r.symbol, []).append(r)
+    for found in by_symbol.values():
+        assert sorted(r.p for r in found) == list(range(6))
+        assert [r.p for r in found if r.is_best] == [min(found, key=lambda r: (r.aic, r.p)).p]
+
+
+def test_all_five_measures_are_forecast_from_their_own_values(spark):
+    closes = lcg_closes(70)
+    days, measures = weekdays(70), ["open", "high", "low", "close", "volume"]
+    bar = lambda i, c: (closes[i - 1], c + 1.5 + (i % 3), c - 2.0 - (i % 4) / 4, c, int(1000 * c) % 5000)
+    rows = [(*bar(i, c), days[i], "QX") for i, c in enumerate(closes)]
+    got = {(r.measure, r.step): r for r in FC.forecast_ohlcv(spark.createDataFrame(rows, schemas.STOCK_PRICES)).collect()}
+    assert len(got) == 35
+    for k, measure in enumerate(measures):
+        values = np.array([row[k] for row in rows[-60:]], float)
+        _, phi, _, status = arima.fit_closes([values])
+        assert status[0] == "ok"
+        for step, value in enumerate(arima.forecast(values, phi[0]), start=1):
+            assert got[measure, step].predicted == pytest.approx(value, rel=1e-9)
+            assert got[measure, step].date == days[-1] + dt.timedelta(days=step)
