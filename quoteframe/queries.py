@@ -354,6 +354,13 @@ def forecast_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return FJ.forecast_table(spark, out.forecasts).read()
 
 
+def forecast_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay every landed fetch's forecast run with 95% intervals into the interval table."""
+    work = work_dir(spark, "forecast_intervals")
+    fetches = I.stage_fetches(_t(spark, base_dir, "quote_payloads"), f"{work}/fetches")
+    return FJ.interval_runs(spark, fetches, f"{work}/predicted_intervals", work, _t(spark, base_dir, "predicted_intervals")).read()
+
+
 def ingest_and_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily run: load prices and forecasts from one pass over the payloads."""
     work = work_dir(spark, "ingest_and_forecast")
