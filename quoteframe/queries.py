@@ -516,6 +516,15 @@ def payload_status_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return PS.latest_counts(spark, f"{work}/counts")
 
 
+def silent_feed_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One alert whenever a symbol has delivered no usable quotes for two days, as payloads land."""
+    from quoteframe.streaming import silence
+
+    work = work_dir(spark, "silent_feed_alerts")
+    silence.start_silence_alerts(spark, _payload_stream(spark, base_dir), work, f"{work}/checkpoint").awaitTermination()
+    return silence.silence_alerts(spark, work)
+
+
 def forecast_refresh_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refit and upsert forecasts of symbols with new fetches, as payloads stream in."""
     from quoteframe.streaming import payload_stream as PS

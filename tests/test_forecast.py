@@ -6,7 +6,7 @@ import pytest
 
 from quoteframe import queries as Q
 from quoteframe import schemas
-from quoteframe.functions import arima
+from quoteframe.functions import arima, intervals
 from quoteframe.operators import forecast as FC
 from quoteframe.operators import payloads as P
 from tests.compare import assert_rows_equal, duckdb_rows, rows_of
@@ -240,3 +240,85 @@ def test_all_five_measures_are_forecast_from_their_own_values(spark):
         for step, value in enumerate(arima.forecast(values, phi[0]), start=1):
             assert got[measure, step].predicted == pytest.approx(value, rel=1e-9)
             assert got[measure, step].date == days[-1] + dt.timedelta(days=step)
+
+
+def _covariance(phi, n):
+    """Autocovariance matrix of ``n`` values of an AR model with unit innovations, from its impulse weights."""
+    weights = [1.0]
+    for j in range(1, 4000):
+        weights.append(sum(phi[i] * weights[j - 1 - i] for i in range(min(len(phi), j))))
+    w = np.array(weights)
+    return np.array([w[: len(w) - k] @ w[k:] for k in range(n)])[np.abs(np.subtract.outer(np.arange(n), np.arange(n)))]
+
+
+def _gap_density(closes, phi):
+    """Greatest log-density of the known closes given the first, over innovation variances, up to a constant."""
+    known = np.flatnonzero(~np.isnan(closes))
+    levels = np.tril(np.ones((len(closes) - 1, len(closes) - 1)))  # a close is the sum of all moves up to it
+    cov = (levels @ _covariance(phi, len(closes) - 1) @ levels.T)[np.ix_(known[1:] - 1, known[1:] - 1)]
+    y = closes[known[1:]] - closes[known[0]]
+    return -0.5 * (len(y) * np.log(y @ np.linalg.solve(cov, y)) + np.linalg.slogdet(cov)[1])
+
+
+def test_intervals_without_gaps_follow_from_the_impulse_weights():
+    closes = np.array(lcg_closes())
+    _, phi, sigma2, _ = arima.fit_closes([closes])
+    found = intervals.forecast_intervals([closes])[0]
+    assert found[:, 0] == pytest.approx(arima.forecast(closes, phi[0]))
+    rng = np.random.default_rng(2)
+    moves = np.tile(np.diff(closes)[-5:], (200_000, 1))
+    for _ in range(7):
+        moves = np.c_[moves, moves[:, :-6:-1] @ phi[0] + rng.normal(0, np.sqrt(sigma2[0]), len(moves))]
+    spread = np.cumsum(moves[:, 5:], axis=1).std(axis=0)
+    assert (found[:, 2] - found[:, 0]) / 1.959964 == pytest.approx(spread, rel=0.01)
+    assert found[:, 0] - found[:, 1] == pytest.approx(found[:, 2] - found[:, 0])
+
+
+def test_gaps_are_fitted_by_the_density_of_the_known_closes():
+    closes = np.array(lcg_closes())
+    closes[[0, 7, 8, 20, 33, 34, 35, 50, 58, 59]] = np.nan
+    closes = closes[1:]
+    known = ~np.isnan(closes)
+    between, _ = intervals._sums(known, 7)
+    r = intervals.fit_with_gaps(np.diff(closes[known]), between, np.zeros(5))
+    best = _gap_density(closes, arima.pacf_to_ar(r[None])[0])
+    rng = np.random.default_rng(8)
+    for size in (1e-3, 1e-2, 0.1, 0.5):
+        near = np.clip(r + size * rng.normal(size=(20, 5)), -0.95, 0.95)
+        assert all(_gap_density(closes, phi) <= best + 1e-9 for phi in arima.pacf_to_ar(near))
+    # The forecast is the expected close: the mean of all closes to come that fit the known ones.
+    phi = arima.pacf_to_ar(r[None])[0]
+    levels = np.tril(np.ones((len(closes) + 6, len(closes) + 6)))
+    cov = levels @ _covariance(phi, len(closes) + 6) @ levels.T
+    places, ahead = np.flatnonzero(known)[1:] - 1, np.arange(len(closes) - 1, len(closes) + 6)
+    expected = closes[0] + cov[np.ix_(ahead, places)] @ np.linalg.solve(cov[np.ix_(places, places)], closes[known][1:] - closes[0])
+    found = intervals.forecast_intervals([np.r_[np.nan, closes]])[0]
+    assert found[:, 0] == pytest.approx(expected, abs=1e-4)
+
+
+def test_series_that_cannot_be_forecast_leave_others_alone():
+    few = np.r_[np.arange(11.0), np.full(20, np.nan)]
+    flat = np.r_[np.nan, np.full(12, 3.0), np.nan]
+    huge = np.array([1e308, -1e308] * 10)
+    closes = np.array(lcg_closes())
+    found = intervals.forecast_intervals([few, flat, huge, np.zeros(0), closes])
+    assert found[0] is None and found[2] is None and found[3] is None
+    assert (found[1] == 3.0).all() and found[1].shape == (7, 3)
+    assert found[4] == pytest.approx(intervals.forecast_intervals([closes])[0])
+
+
+def test_interval_runs_keep_gaps_and_upsert_all_three_values(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    found = {(r.date, r.symbol): r for r in Q.forecast_intervals(spark, base).collect()}
+    plain = {(r.date, r.symbol): r.predicted_close for r in Q.forecast_prices(spark, base).collect()}
+    assert found.keys() == plain.keys()
+    assert all(found[k].predicted_close == pytest.approx(v, abs=1e-5) for k, v in plain.items())
+    # One made-up fetch whose latest record has no close: forecasts start after that record.
+    days, closes = weekdays(30), lcg_closes(30)
+    series = {d.isoformat(): {"4. close": str(c)} for d, c in zip(days, closes)} | {days[-1].isoformat(): {"1. open": "1"}}
+    at = dt.datetime(2024, 3, 1)
+    fetch = spark.createDataFrame([(1, "QX", at, at, 200, json.dumps({"Time Series (Daily)": series}))], schemas.QUOTE_PAYLOADS)
+    rows = FC.interval_rows(FC.run_inputs(P.decode_fetches(fetch), gaps=True)).orderBy("date").collect()
+    expected = intervals.forecast_intervals([np.r_[closes[:-1], np.nan]])[0]
+    assert [r.date for r in rows] == [days[-1] + dt.timedelta(days=k) for k in range(1, 8)]
+    assert [tuple(r)[2:5] for r in rows] == [pytest.approx(tuple(e)) for e in expected]
