@@ -52,13 +52,21 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
 
+# A member whose value is a string that starts with a brace.
+_OBJECT_IN_STRING = r':\s*"\s*\{'
+
 # Only double quotes delimit JSON text.
 JSON_RULES = {"allowSingleQuotes": "false"}
 
 
 def series_map(payload: Column) -> Column:
-    """The daily series as ``map<string,string>``; null when missing, null or not an object."""
-    return _whole_text(payload, f"struct<`{SERIES_KEY}`: map<string,string>>")[SERIES_KEY]
+    """The daily series as ``map<string,string>``; null when missing, null or not an object.
+
+    A string and an object with the same text would look alike there. So a string that
+    starts like an object first gets a mark, and no longer parses as one.
+    """
+    marked = F.when(payload.rlike(_OBJECT_IN_STRING), F.regexp_replace(payload, _OBJECT_IN_STRING, ':"!{')).otherwise(payload)
+    return _whole_text(marked, f"struct<`{SERIES_KEY}`: map<string,string>>")[SERIES_KEY]
 
 
 def is_json_object(text: Column) -> Column:
@@ -69,11 +77,13 @@ def _whole_text(text: Column, kind: str) -> Column:
     """``text`` parsed as ``kind``; null if anything follows the object.
 
     ``from_json`` stops reading after the first value. So the text becomes a
-    member of an object, and the member after it must be reached. The array
+    member of an object, and the member after it must be reached. Further members
+    in the text would pass there, but not as the only element of a list. The array
     keeps the parsed value in one place: the text is parsed once.
     """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     wrapped = F.from_json(F.concat(F.lit('{"text":'), text, F.lit(',"end":true}')), f"struct<text: {kind}, end: boolean>", JSON_RULES)
-    return F.get(F.filter(F.array(wrapped), lambda parsed: parsed["end"]), F.lit(0))["text"]
+    return F.get(F.filter(F.array(wrapped), lambda parsed: parsed["end"] & alone), F.lit(0))["text"]
 
 
 def fetch_status(http_status: Column, payload: Column, series: Column, n_valid: Column) -> Column:

@@ -27,7 +27,9 @@ from quoteframe.operators import bars as B
 from quoteframe.operators.payloads import DOCUMENT_ORDER, decode_fetches
 from quoteframe.sources.tables import MonthlyTable
 
-FETCH_COLUMNS = ["fetch_id", "symbol", "fetched_at", "status", "n_valid", "kept", "typed", "n_rows", "n_bad", "accepted"]
+# What a price load reads of a fetch; forecasts start from the kept entries.
+LOAD_COLUMNS = ["fetch_id", "symbol", "fetched_at", "status", "n_valid", "typed", "n_rows", "n_bad", "accepted"]
+FORECAST_COLUMNS = ["kept"]
 
 
 @dataclass
@@ -38,9 +40,11 @@ class IngestOutputs:
     prices: str
 
 
-def stage_fetches(payloads: DataFrame, path: str, cap: int | None = S.DEFAULT_ENTRY_CAP, order: str = DOCUMENT_ORDER) -> DataFrame:
-    """Decode payloads once and write the per-fetch result to ``path``; return it read back."""
-    decode_fetches(payloads, cap=cap, order=order).select(*FETCH_COLUMNS).write.mode("errorifexists").parquet(path)
+def stage_fetches(
+    payloads: DataFrame, path: str, cap: int | None = S.DEFAULT_ENTRY_CAP, order: str = DOCUMENT_ORDER, columns: list[str] = LOAD_COLUMNS
+) -> DataFrame:
+    """Decode payloads once and write ``columns`` of the per-fetch result to ``path``; return it read back."""
+    decode_fetches(payloads, cap=cap, order=order).select(*columns).write.mode("errorifexists").parquet(path)
     return payloads.sparkSession.read.parquet(path)
 
 

@@ -39,11 +39,20 @@ def rows_of(df):
     return [tuple(r) for r in df.collect()]
 
 
+def _same(a, b, places):
+    """Equal, where floats may differ by one in the last place kept: rounding can go either way."""
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) < 1.5 * 10**-places or a == b
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, places) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_rows_equal(got, expected, places=6):
     a, b = normalise(got, places), normalise(expected, places)
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"row {x} != expected {y}"
+        assert _same(x, y, places), f"row {x} != expected {y}"
 
 
 def duckdb_rows(base_dir: str, sql: str, columns: list[str]):

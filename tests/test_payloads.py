@@ -205,3 +205,21 @@ def test_only_double_quoted_json_and_whole_numbers_count(spark):
     rows = [(i, "X", dt.datetime(2026, 1, 6), dt.datetime(2026, 1, 6), 200, b) for i, b in enumerate(bodies)]
     got = {r.fetch_id: (r.status, r.accepted) for r in P.decode_fetches(spark.createDataFrame(rows, schemas.QUOTE_PAYLOADS)).collect()}
     assert got == {0: ("bad_json", False), 1: ("ok", True), 2: ("ok", False), 3: ("ok", True)} | {i: ("bad_json", False) for i in (4, 5, 6, 7)}
+
+
+def test_text_after_the_object_makes_a_payload_bad(spark):
+    good = '{"Time Series (Daily)": {"2024-01-02": {"4. close": "1"}}}'
+    after = [" ", "x", "{}", ',{"z":{}}', ',"z":{}', ',"end":true', ',"end":true,"z":{}', ',"end":true}', "}", "]", '],"z":[{}']
+    got = rows_of(P.payload_status(payload_df(spark, [("S", 200, good + text) for text in after])).select("fetch_id", "status"))
+    assert dict(got) == {i: "ok" if i == 1 else "bad_json" for i in range(1, len(after) + 1)}
+
+
+def test_a_string_with_the_text_of_an_object_is_no_object(spark):
+    entries = {"2024-01-03": json.dumps({"4. close": "1"}), "2024-01-02": {"4. close": "2"}}
+    both = payload_df(spark, [("A", 200, json.dumps({"Time Series (Daily)": entries}))])
+    assert sorted(rows_of(P.flatten_entries(both).select("date_str", "is_object"))) == [("2024-01-02", True), ("2024-01-03", False)]
+    only = {"2024-01-03": " " + entries["2024-01-03"]}
+    bodies = [{"Time Series (Daily)": only}, {"Time Series (Daily)": json.dumps(entries)}]
+    status = P.payload_status(payload_df(spark, [("A", 200, json.dumps(b)) for b in bodies])).select("fetch_id", "status")
+    assert dict(rows_of(status)) == {1: "empty", 2: "no_series"}
+
