@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteframe.llm.tables import keep_rows, numbered_rows, numbered_texts, saved
+from quoteframe.llm.tables import keep_rows, numbered_rows, numbered_texts, saved, with_row_ids
 
 BLOCK_BYTES = 4096
 
@@ -73,7 +73,13 @@ def text_names(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``hash_bits`` below 64 makes different blocks share hashes; the identities stay exact.
     ``row_col`` names the stored row number of ``docs``, if it has one.
     """
-    found = saved(_name_blocks(_blocks(numbered_texts(docs, id_col, text_col, row_col), block_bytes, hash_bits)), "named-blocks")
+    if row_col is None:
+        # Stored as blocks, so texts are normalised and hashed once.
+        texts = with_row_ids(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "row")
+        blocks = saved(_blocks(texts, block_bytes, hash_bits), "text-blocks")
+    else:
+        blocks = _blocks(numbered_texts(docs, id_col, text_col, row_col), block_bytes, hash_bits)
+    found = saved(_name_blocks(blocks), "named-blocks")
     heads = found.where("pos = 0").select("row", "doc_id", "digest")
     done = found.where("n = 1").select("row", F.lit(0).alias("level"), "name")
     rest, level = found.where("n > 1").select("row", "pos", "n", "name"), 0
