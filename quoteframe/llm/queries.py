@@ -86,8 +86,12 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What is left of every document without passages of 400 bytes that occur again anywhere."""
-    return remove_repeats(corpus_table(spark, base_dir, "documents"), window=400, with_text=False)
+    """What is left of every document without passages of 400 bytes that occur again anywhere.
+
+    A cut inside a character leaves a replacement character in ``text``.
+    """
+    left = remove_repeats(corpus_table(spark, base_dir, "documents"), window=400)
+    return left.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def sampled_segmentations(spark: SparkSession, base_dir: str) -> DataFrame:
