@@ -31,8 +31,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Stands for a space mark that is part of the text; no valid text holds a lone surrogate.
 _LITERAL = "\udfff"
-_MOST_PLACES = 4_000_000
-_CHUNK_WORDS = 100_000
+_MOST_PLACES = 2_000_000
+_CHUNK_WORDS = 50_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_POWERS = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(255, _BASE)]))
 
@@ -112,12 +112,12 @@ class _Lattices:
                 chances.append(chance[place[hit]])
                 lengths.append(np.full(len(ends[-1]), length, dtype=np.int32))
             if length == 1:
-                # A character without a piece of its own is written as bytes: a negative code point.
+                # A character without a piece of its own is written as bytes: minus its code point, minus 1.
                 have = np.zeros(len(symbols), dtype=bool)
                 have[ends[0] if ends else []] = True
                 bare = np.flatnonzero(~have)
                 ends.append(bare)
-                pieces.append(-symbols[bare].astype(np.int32))
+                pieces.append(-symbols[bare].astype(np.int32) - 1)
                 chances.append(np.full(len(bare), self.rare))
                 lengths.append(np.ones(len(bare), dtype=np.int32))
         end, length, piece, chance = (np.concatenate(x[::-1]) for x in (ends, lengths, pieces, chances))
@@ -186,7 +186,7 @@ def _as_bytes(pieces: np.ndarray, single: list[int]) -> np.ndarray:
     """Byte pieces in place of characters that have no piece."""
     out = []
     for p in pieces.tolist():
-        out.extend([p] if p >= 0 else [single[b] for b in (SPACE if chr(-p) == _LITERAL else chr(-p)).encode()])
+        out.extend([p] if p >= 0 else [single[b] for b in (SPACE if chr(-p - 1) == _LITERAL else chr(-p - 1)).encode()])
     return np.array(out, dtype=np.int32)
 
 
