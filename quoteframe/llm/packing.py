@@ -157,7 +157,8 @@ def pack_documents(
             for doc_id, prompt_text, text in zip(ids, prompts, texts):
                 before = encoder.encode(prompt_text.as_py() or "")
                 tokens = before + encoder.encode(text.as_py() or "") + end
-                packer.add((doc_id.as_py(), 0, tokens, len(before) // 4, len(tokens) // 4))
+                # A view: cutting a long example copies nothing.
+                packer.add((doc_id.as_py(), 0, memoryview(tokens), len(before) // 4, len(tokens) // 4))
                 if len(packer.closed) >= 20_000:
                     yield out(packer, kind)
         packer.finish()

@@ -8,8 +8,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Latin letters with trailing ASCII punctuation: the tokenizer splits such a word into the letters
-# and the run of punctuation, and lower-cases the letters one by one.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)").fullmatch
+# and the run of punctuation, and lower-cases the letters one by one. İ becomes two characters, so it is left out.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]*)").fullmatch
 _MOST_WORDS = 600_000
 
 

@@ -15,7 +15,7 @@ from quoteframe.llm.sharding import assign_shards
 from quoteframe.llm.tables import saved
 from quoteframe.llm.url_filter import Rule, judge_urls, spread_scores
 
-TEXTS = ["A  small text, isn't it?", "", None, "▁x ▁ 日本語\n🎉", "x" * 5000, "word " * 3000, "<|endoftext|> ΑΣ 1234", "same", "same"]
+TEXTS = ["A  small text, isn't it?", "", None, "▁x ▁ 日本語\n🎉", "x" * 5000, "word " * 3000, "<|endoftext|> ΑΣ 1234", "same", "same", "a\x00b", "İstanbul' İ!"]
 
 
 def _documents(spark, texts=TEXTS):
@@ -36,7 +36,7 @@ def test_packing_keeps_every_token_once_within_all_limits(spark):
     ids = {}
     for p in sorted(pieces, key=lambda p: (p.doc_id or 0, p.start)):
         ids.setdefault(p.doc_id, []).extend(p.input_ids)
-    for i in (0, 3, 4, 5, 6):
+    for i in (0, 3, 4, 5, 6, 9, 10):
         assert ids[i] == tokenizer.encode(TEXTS[i], add_special_tokens=False).ids + [1]
     sequences = {}
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
