@@ -55,6 +55,16 @@ def test_shards_are_balanced_and_gapless(spark):
     assert by["size"].sum().max() < 1.05 * by["size"].sum().mean()
 
 
+def test_equal_texts_share_a_shard_unless_they_exceed_it(spark):
+    texts = [f"text {i % 700}" + " word" * (i % 700 % 9) for i in range(1400)] + ["medium group"] * 150 + ["large group"] * 900
+    placed = assign_shards(_documents(spark, texts), 8, bundles_per_shard=64).toPandas()
+    shards = placed.groupby("text_crc32")["shard"].agg(["nunique", "size"])
+    assert shards[shards["size"] <= 150]["nunique"].max() == 1 and shards[shards["size"] == 900]["nunique"].item() > 2
+    sizes = placed.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() < 1.1 * sizes.mean()
+    assert assign_shards(_documents(spark, []), 8).count() == 0
+
+
 def test_quality_is_learned_from_labels(spark):
     rng = np.random.default_rng(0)
     text = lambda bad: " ".join(f"w{x}" + "$$" * bad for x in rng.integers(0, 500, 60))
