@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteframe.functions.shipping import ship_package
@@ -172,11 +172,26 @@ def _rarest(rows: DataFrame, width: int, percent: int) -> DataFrame:
     return words.mapInArrow(rarest, "row long, shingle long, rest long")
 
 
+def _size_class(n: Column) -> Column:
+    """Set sizes that differ by less than a twentieth share a class."""
+    return F.floor(F.ln(n) / math.log(1.05))
+
+
+def _partner_classes(n: Column, rest: Column, percent: int) -> Column:
+    """The size classes of all sets that can link with a set of ``n`` shingles if at most ``rest`` of them are shared.
+
+    Short texts that differ in a word or two have most shingles in common with
+    all others of their kind; this keeps those that cannot link from meeting.
+    """
+    most = F.least(100 * n / percent, (100 + percent) * rest / percent - n)
+    return F.sequence(_size_class(F.ceil(percent * n / 100)), _size_class(F.greatest(F.ceil(percent * n / 100), F.floor(most + 1e-6))))
+
+
 def _confirmed(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets reach the threshold."""
     wanted = saved(pairs.select(F.col("a").alias("row")).union(pairs.select(F.col("b").alias("row"))).distinct(), "compared-rows")
     sets = saved(_full_sets(keep_keys(rows, wanted, ["row"]), width), "shingle-sets")
-    first = saved(pairs.join(sets.select(F.col("row").alias("a"), F.col("shingles").alias("of_a")), "a"), "half-pairs")
+    first = pairs.join(sets.select(F.col("row").alias("a"), F.col("shingles").alias("of_a")), "a")
     both = first.join(sets.select(F.col("row").alias("b"), F.col("shingles").alias("of_b")), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return saved(both.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"), "confirmed-links")
@@ -203,39 +218,36 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     classes = saved(
         signed.where("n_shingles > 0").groupBy(*digest).agg(F.min(order).alias("first"), F.min("row").alias("node"), *(F.first(c).alias(c) for c in ("sketch_a", "sketch_b", "bands"))), "set-classes"
     )
-    member = F.struct("node", "n_shingles", "sketch_a", "sketch_b").alias("member")
-    placed = saved(classes.select("node", member, F.explode("bands").alias("bucket")), "band-buckets")
-    buckets = saved(
-        placed.groupBy("bucket").agg(F.min(F.struct(F.xxhash64(F.pmod("bucket", F.lit(LEAD_ORDERS)), "node").alias("draw"), "member")).alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared-buckets"
-    )
+    about = classes.select("node", "n_shingles", "sketch_a", "sketch_b")
+    placed = classes.select("node", F.explode("bands").alias("bucket"))
+    # Each order ranks nodes by their number under one of a few masks; the smallest rank gives back the node that leads.
+    mask = F.xxhash64(F.pmod("bucket", F.lit(LEAD_ORDERS)))
+    buckets = saved(placed.groupBy("bucket").agg(F.min(F.col("node").bitwiseXOR(mask)).alias("rank"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared-buckets")
+    shared = saved(placed.join(buckets, "bucket").select("bucket", "node", F.col("rank").bitwiseXOR(mask).alias("lead")), "bucket-members")
     bits = min(SKETCH_BITS, bands_for(percent / 100) * ROWS_PER_BAND)
-    differ = lambda a, b, c: F.bit_count(F.col(a)[c].bitwiseXOR(F.col(b)[c]))
-    may_link = lambda a, b: (
-        (100 * F.least(F.col(a)["n_shingles"], F.col(b)["n_shingles"]) >= percent * F.greatest(F.col(a)["n_shingles"], F.col(b)["n_shingles"]))
-        & (differ(a, b, "sketch_a") + differ(a, b, "sketch_b") <= most_different_bits(percent / 100, bits))
-    )
-    members = placed.join(buckets, "bucket")
-    stars = saved(
-        members.select("node", "member", F.col("lead.member").alias("lead")).where((F.col("node") != F.col("lead.node")) & may_link("member", "lead"))
-        .select(F.greatest("node", "lead.node").alias("a"), F.least("node", "lead.node").alias("b")).distinct(),
-        "first-pairs",
+    differ = lambda c: F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}")))
+    may_link = (
+        (100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles"))
+        & (differ("sketch_a") + differ("sketch_b") <= most_different_bits(percent / 100, bits))
     )
+    others = lambda df: df.select(*(F.col(c).alias(f"other_{c}") for c in df.columns))
+    met = shared.where("node <> lead").select("node", F.col("lead").alias("other_node")).distinct()
+    ordered = (F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b"))
+    stars = saved(met.join(about, "node").join(others(about), "other_node").where(may_link).select(*ordered).distinct(), "first-pairs")
     links = _confirmed(stars, rows, width, percent)
     grouped = components(links)
-    members = saved(
-        placed.join(buckets, "bucket", "left_semi").join(grouped, "node", "left").select("bucket", "node", "member", F.coalesce("component", "node").alias("part")), "grouped-members"
-    )
+    members = saved(shared.join(grouped, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("part")), "grouped-members")
     parts = members.groupBy("bucket", "part").agg(F.count("*").alias("n"))
     mixed = saved(parts.groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("most"), F.count("*").alias("parts")).where("parts > 1"), "mixed-buckets")
-    loose = saved(
-        members.join(mixed, "bucket").groupBy("node", "member", "part").agg(F.max(F.col("part") != F.col("most.part")).alias("outside")), "loose-members"
-    )
+    loose = members.join(mixed, "bucket").groupBy("node", "part").agg(F.max(F.col("part") != F.col("most.part")).alias("outside"))
+    loose = saved(loose.join(about, "node"), "loose-members")
     rare = saved(_rarest(keep_keys(rows, loose.select(F.col("node").alias("row")), ["row"]), width, percent).withColumnRenamed("row", "node").join(loose, "node"), "rare-shingles")
-    outside = rare.where("outside").select("shingle", F.col("rest").alias("other_rest"), F.col("node").alias("other"), F.col("member").alias("other_member"), F.col("part").alias("other_part"))
+    outside = others(rare.where("outside").drop("outside")).withColumnRenamed("other_shingle", "shingle")
+    outside = saved(outside.withColumn("size_class", F.explode(_partner_classes(F.col("other_n_shingles"), F.col("other_rest"), percent))), "outside-members")
     most = F.least("rest", "other_rest")
-    enough = 100 * most >= percent * (F.col("member.n_shingles") + F.col("other_member.n_shingles") - most)
-    meet = rare.join(saved(outside, "outside-members"), "shingle").where((F.col("part") != F.col("other_part")) & enough & may_link("member", "other_member"))
-    more = meet.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+    enough = 100 * most >= percent * (F.col("n_shingles") + F.col("other_n_shingles") - most)
+    meet = rare.withColumn("size_class", _size_class(F.col("n_shingles"))).join(outside, ["shingle", "size_class"])
+    more = meet.where((F.col("part") != F.col("other_part")) & enough & may_link).select(*ordered).distinct()
     more = saved(more.join(stars, ["a", "b"], "left_anti"), "second-pairs")
     if not more.isEmpty():
         links = links.unionByName(_confirmed(more, rows, width, percent))

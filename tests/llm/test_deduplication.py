@@ -63,6 +63,18 @@ def test_near_duplicates_match_brute_force(spark):
             words[rng.randrange(len(words))] = f"n{rng.randrange(900)}"
         texts.append(" ".join(words).upper() if i % 7 == 0 else " ".join(words))
     texts += [None, "", "  ", "one", "one", "one two"]
+    _assert_near_groups(spark, texts)
+
+
+def test_short_texts_that_share_most_words_match_brute_force(spark):
+    rng = random.Random(8)
+    usual = [f"w{i}" for i in range(24)]
+    texts = [" ".join([*usual[: rng.randrange(6, 24)], *(f"own{rng.randrange(300)}" for _ in range(rng.randrange(3)))]) for _ in range(250)]
+    _assert_near_groups(spark, texts)
+
+
+def _assert_near_groups(spark, texts):
+    """Groups of texts that share 85 % of their three-word shingles, against all pairs."""
     sets = []
     for t in texts:
         w = (t or "").lower().split()
