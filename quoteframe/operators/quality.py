@@ -1,7 +1,11 @@
 """Data-quality checks on the indicator table and the gate before history.
 
-Every check reads the table once: all not-null counts come from one
-aggregation, and uniqueness from one grouped count.
+All not-null counts and the first uniqueness check come from one pass: rows are
+grouped by the key, and each group carries its null counts.
+
+The published view pairs every average of a key with every RSI of that key, so a
+bar stored k times has k * k rows there. Its checks multiply grouped counts
+instead of building those rows.
 """
 
 from __future__ import annotations
@@ -9,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteframe.operators.indicators import STOCK_INDICATORS_SQL
+from quoteframe.operators.indicators import STOCK_INDICATORS_SQL, compute
 
 INDICATOR_COLUMNS = ["date", "symbol", "moving_avg_7d", "rsi_14d"]
 
@@ -20,11 +24,28 @@ DEFAULT_CHECKS = [("not_null", [c]) for c in INDICATOR_COLUMNS] + [("unique", ["
 
 def check_not_null(df: DataFrame, columns: list[str] = INDICATOR_COLUMNS) -> DataFrame:
     """One row per column: how many rows hold null there; zero passes."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    return _null_report(df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]), columns)
+
+
+def _null_report(counts: DataFrame, columns: list[str]) -> DataFrame:
     long = counts.unpivot([], columns, "column_name", "failures")
     return long.select("column_name", F.col("failures").cast("long"), (F.col("failures") == 0).alias("passed"))
 
 
+def check_view_not_null(prices: DataFrame) -> DataFrame:
+    """:func:`check_not_null` of the view that ``indicator_join`` makes of ``prices``."""
+    calc = compute(prices.select("date", "symbol", "close").repartition("symbol"))
+    keys = calc.groupBy("symbol", "date").agg(F.count("*").alias("n"), *[F.count_if(F.col(c).isNull()).alias(f"no_{c}") for c in INDICATOR_COLUMNS])
+    totals = [F.coalesce(F.sum(F.col("n") * F.col(f"no_{c}")), F.lit(0)).alias(c) for c in INDICATOR_COLUMNS]
+    return _null_report(keys.agg(*totals), INDICATOR_COLUMNS)
+
+
+def check_view_unique(prices: DataFrame, columns: list[str]) -> DataFrame:
+    """:func:`check_unique` of the view that ``indicator_join`` makes of ``prices``, on its key or a part of it."""
+    keys = prices.groupBy("date", "symbol").agg(F.count("*").alias("n")).dropna(subset=columns)
+    return keys.groupBy(*columns).agg(F.sum(F.col("n") * F.col("n")).alias("n_records")).where("n_records > 1")
+
+
 def check_unique(df: DataFrame, columns: list[str]) -> DataFrame:
     """Values of ``columns`` (all non-null) that occur on more than one row, with their row count."""
     present = df.dropna(subset=columns)
@@ -38,20 +59,25 @@ def quality_report(df: DataFrame, checks=DEFAULT_CHECKS) -> DataFrame:
     For not_null, failures counts null rows; for unique, repeated values
     (not rows). The gate passes only when every check passes.
     """
+    unknown = {name for name, _ in checks} - {"not_null", "unique"}
+    if unknown:
+        raise ValueError(f"unknown checks {sorted(unknown)}")
     null_cols = [cols[0] for name, cols in checks if name == "not_null"]
-    parts = []
-    if null_cols:
-        nn = check_not_null(df, null_cols)
-        parts.append(nn.select(F.lit("not_null").alias("check_name"), F.col("column_name").alias("column_names"), "failures"))
-    for name, cols in checks:
-        if name == "unique":
-            dup = check_unique(df, cols).agg(F.count("*").cast("long").alias("failures"))
-            parts.append(dup.select(F.lit("unique").alias("check_name"), F.lit(",".join(cols)).alias("column_names"), "failures"))
-        elif name != "not_null":
-            raise ValueError(f"unknown check {name!r}")
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+    keys = [cols for name, cols in checks if name == "unique"]
+    first = keys[0] if keys else []
+    groups = df.groupBy(*first).agg(F.count("*").alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_no_{i}") for i, c in enumerate(null_cols)])
+    result = lambda name, cols, failures: F.struct(
+        F.lit(name).alias("check_name"), F.lit(",".join(cols)).alias("column_names"), F.coalesce(failures, F.lit(0)).cast("long").alias("failures")
+    )
+    results = [result("not_null", [c], F.sum(f"_no_{i}")) for i, c in enumerate(null_cols)]
+    if keys:
+        repeated = F.col("_n") > 1
+        for c in first:
+            repeated &= F.col(c).isNotNull()
+        results.append(result("unique", first, F.count_if(repeated)))
+    report = groups.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    for cols in keys[1:]:
+        report = report.unionByName(check_unique(df, cols).agg(result("unique", cols, F.count("*")).alias("r")).select("r.*"))
     report = report.withColumn("passed", F.col("failures") == 0)
     # The report has one row per configured check, so a single window over
     # all of it is bounded.

@@ -112,17 +112,17 @@ def rsi_breadth_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
     """Null counts per column of the published indicator view; zero passes."""
-    return Q.check_not_null(indicator_join(spark, base_dir))
+    return Q.check_view_not_null(_t(spark, base_dir, "stock_prices"))
 
 
 def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
     """(date, symbol) pairs that occur more than once in the published indicator view."""
-    return Q.check_unique(indicator_join(spark, base_dir), ["date", "symbol"])
+    return Q.check_view_unique(_t(spark, base_dir, "stock_prices"), ["date", "symbol"])
 
 
 def check_unique_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dates that occur more than once in the published view (the check on date alone)."""
-    return Q.check_unique(indicator_join(spark, base_dir), ["date"])
+    return Q.check_view_unique(_t(spark, base_dir, "stock_prices"), ["date"])
 
 
 def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -39,6 +39,16 @@ def test_upsert_fixture_replay_and_empty_batch(spark):
     assert_rows_equal(rows_of(table.read()), expected)
 
 
+def test_view_checks_count_what_the_built_view_holds(spark, odd):
+    prices = spark.read.parquet(f"{odd}/stock_prices.parquet")
+    one = prices.limit(1)
+    for table in (prices.union(one).union(one).union(prices.limit(40).selectExpr("open", "high", "low", "NULL", "volume", "date", "symbol")), prices.limit(0)):
+        view = IND.indicator_join(table)
+        assert_rows_equal(rows_of(QC.check_view_not_null(table)), rows_of(QC.check_not_null(view)))
+        for key in (["date", "symbol"], ["date"]):
+            assert_rows_equal(rows_of(QC.check_view_unique(table, key)), rows_of(QC.check_unique(view, key)))
+
+
 def test_upsert_latest_keeps_newest_in_any_order(spark):
     schema = "date date, symbol string, close double, fetched_at timestamp_ntz, fetch_id long"
     t = dt.datetime(2024, 1, 2, 6)
