@@ -15,8 +15,8 @@ Decoding rules:
   here: the first position wins, with the last value.
 * An entry is an object when its text parses as a JSON object; its members
   become ``fields`` (member name -> text, a repeated member keeping its last
-  value). ``from_json`` rewrites bare numbers in canonical form, so their
-  literal text is read back from the raw payload.
+  value). ``from_json`` rewrites bare numbers in canonical form (51.8630
+  becomes 51.863), so they are put in quotes first and keep their text.
 * An entry is valid when its key is non-empty and its value is an object.
 """
 
@@ -55,6 +55,12 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 # A member whose value is a string that starts with a brace.
 _OBJECT_IN_STRING = r':\s*"\s*\{'
 
+# A member whose value is a bare (unquoted) number, or any other string. Every string is
+# matched as a whole, so text inside one never looks like a member.
+_STRING_REST = r'(?:[^"\\]|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NUMBER_MEMBER = rf'(?s)(")({_STRING_REST}\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])|("{_STRING_REST})'
+
 # Only double quotes delimit JSON text.
 JSON_RULES = {"allowSingleQuotes": "false"}
 
@@ -63,10 +69,12 @@ def series_map(payload: Column) -> Column:
     """The daily series as ``map<string,string>``; null when missing, null or not an object.
 
     A string and an object with the same text would look alike there. So a string that
-    starts like an object first gets a mark, and no longer parses as one.
+    starts like an object first gets a mark, and no longer parses as one. Bare numbers
+    become strings with the same text, in one pass over the payload.
     """
     marked = F.when(payload.rlike(_OBJECT_IN_STRING), F.regexp_replace(payload, _OBJECT_IN_STRING, ':"!{')).otherwise(payload)
-    return _whole_text(marked, f"struct<`{SERIES_KEY}`: map<string,string>>")[SERIES_KEY]
+    quoted = F.when(payload.rlike(r'"\s*:\s*-?[0-9]'), F.regexp_replace(marked, _NUMBER_MEMBER, "$1$2$1$3$1$4")).otherwise(marked)
+    return _whole_text(quoted, f"struct<`{SERIES_KEY}`: map<string,string>>")[SERIES_KEY]
 
 
 def is_json_object(text: Column) -> Column:
@@ -124,52 +132,17 @@ END
 """
 
 
-# An entry's compact JSON text holds a bare (unquoted) number.
-_BARE_NUMBER = r'":-?[0-9]'
-# The last flat object written under a given key in the raw payload.
-_OBJECT_AFTER = r"""concat('"\\Q', {key}, '\\E"\\s*:\\s*(\\{{[^{{}}]*\\}})')"""
-# The last bare number written under a given member name in an object's text.
-_NUMBER_AFTER = r"""concat('"\\Q', {member}, '\\E"\\s*:\\s*(-?[0-9][0-9.eE+-]*)')"""
-
-
-def _literal_numbers_sql(entries: str, payload: str) -> str:
-    """Put back the literal text of bare numbers, which ``from_json`` rewrites (51.8630 -> 51.863).
-
-    Only entries whose text shows a bare number do any work: their object is
-    found in the raw payload (the last one under the key, as the last value
-    wins) and each bare member's literal is read from it.
-    """
-    located = (
-        f"transform({entries}, e -> named_struct('date_str', e.date_str, 'fields', e.fields, 'text', e.text, "
-        f"'obj', CASE WHEN e.fields IS NOT NULL AND e.text RLIKE '{_BARE_NUMBER}' THEN "
-        f"try_element_at(regexp_extract_all({payload}, {_OBJECT_AFTER.format(key='e.date_str')}, 1), -1) END))"
-    )
-    fixed = (
-        "CASE WHEN e.obj IS NULL THEN e.fields ELSE transform_values(e.fields, (m, v) -> "
-        r"""CASE WHEN e.text RLIKE concat('"\\Q', m, '\\E":-?[0-9]') THEN coalesce(try_element_at("""
-        f"regexp_extract_all(e.obj, {_NUMBER_AFTER.format(member='m')}, 1), -1), v) ELSE v END) END"
-    )
-    return f"transform({located}, e -> named_struct('date_str', e.date_str, 'fields', {fixed}))"
-
-
-def entries_sql(series_col: str, payload_col: str | None = None) -> str:
+def entries_sql(series_col: str) -> str:
     """SQL for all entries of a series map column, in document order.
 
     Gives ``array<struct<date_str, fields>>``; ``fields`` is null when the
-    entry's value is not a JSON object. With ``payload_col``, bare numbers
-    keep their literal text.
+    entry's value is not a JSON object.
     """
     parsed = (
         "transform(" + _DEDUP_ENTRIES.format(m=series_col) + ", "
-        "e -> named_struct('date_str', e.key, 'text', e.value, 'raw', from_json(e.value, 'map<string,string>', map('allowSingleQuotes', 'false'))))"
-    )
-    entries = (
-        "transform(" + parsed + ", e -> named_struct('date_str', e.date_str, 'text', e.text, 'fields', "
-        + _DEDUP_FIELDS.format(f="e.raw") + "))"
+        "e -> named_struct('date_str', e.key, 'raw', from_json(e.value, 'map<string,string>', map('allowSingleQuotes', 'false'))))"
     )
-    if payload_col is None:
-        return f"transform({entries}, e -> named_struct('date_str', e.date_str, 'fields', e.fields))"
-    return _literal_numbers_sql(entries, payload_col)
+    return f"transform({parsed}, e -> named_struct('date_str', e.date_str, 'fields', " + _DEDUP_FIELDS.format(f="e.raw") + "))"
 
 
 def valid_entries_sql(entries_col: str) -> str:

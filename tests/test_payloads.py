@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import time
 
 import pytest
 
@@ -223,3 +224,28 @@ def test_a_string_with_the_text_of_an_object_is_no_object(spark):
     status = P.payload_status(payload_df(spark, [("A", 200, json.dumps(b)) for b in bodies])).select("fetch_id", "status")
     assert dict(rows_of(status)) == {1: "empty", 2: "no_series"}
 
+
+def test_bare_numbers_keep_their_text(spark):
+    """Bodies made up for the test: numbers without quotes, next to strings that look like members."""
+    bars = '{"1. open": 51.8630, "2. high":-0.10e2 , "3. low" : 7, "4. close": "\\": 5,", "5. volume": ": 6,", "note": [1.50, 2]}'
+    bodies = ['{"n": 1.0, "Time Series (Daily)": {"2024-01-02": %s, "2024-01-03": 4}}' % bars]
+    bodies += ['{"Time Series (Daily)": {"2024-01-02": {"4. close": %s}}}' % wrong for wrong in ("05", "5.", "5 6", "+5")]
+    decoded = {r.fetch_id: r for r in P.decode_fetches(payload_df(spark, [("S", 200, b) for b in bodies])).collect()}
+    assert [decoded[i].status for i in range(1, 6)] == ["ok", *["bad_json"] * 4]
+    first, second = decoded[1].entries
+    assert second.fields is None
+    names = ("1. open", "2. high", "3. low", "4. close", "5. volume")
+    assert [first.fields[n] for n in names] == ["51.8630", "-0.10e2", "7", '": 5,', ": 6,"]
+
+
+def test_a_long_history_of_bare_numbers_is_read_in_one_pass(spark):
+    """An entry costs the same in a short and in a long history."""
+    day = lambda i: (dt.date(1960, 1, 1) + dt.timedelta(days=i)).isoformat()
+    body = lambda n: json.dumps({"Time Series (Daily)": {day(i): {"4. close": i + 0.5, "5. volume": i} for i in range(n)}})
+    seconds = {}
+    for n, copies in ((200, 100), (20_000, 1)) * 2:
+        df = payload_df(spark, [("S", 200, body(n))] * copies)
+        started = time.perf_counter()
+        assert P.records_per_symbol(df).selectExpr("sum(n_records)").collect()[0][0] == 20_000
+        seconds[n] = time.perf_counter() - started
+    assert seconds[20_000] < 5 * seconds[200] + 5
