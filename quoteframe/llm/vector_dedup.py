@@ -1,10 +1,12 @@
 """Near-duplicate vectors by cross-polytope hashing.
 
 A vector is rotated quickly (random signs and a Hadamard transform, three times
-over), and the nearest signed axis is its hash. Two rotations make a bucket. For
-each of a few tables a vector enters the buckets of its two nearest axes per
-rotation, so near vectors meet although one of them lies close to a border.
-Every pair that meets is verified by its cosine in double precision.
+over), and the nearest signed axis is its hash. Two rotations make a bucket, and
+more of them in tables with very many vectors, so that buckets grow far slower than
+the table. For each of a few tables a vector enters the buckets of its two nearest axes
+per rotation, so near vectors meet although one of them lies close to a border.
+There are as many tables as it takes to miss a pair at the threshold less than once
+in a million. Every pair that meets is verified by its cosine in double precision.
 
 Equal vectors are one row with a weight. Members of a bucket meet in blocks of
 bounded size: small buckets share a block, and a large bucket is cut into blocks
@@ -14,6 +16,9 @@ forest of the links, never all pairs.
 
 from __future__ import annotations
 
+import math
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -25,8 +30,11 @@ from quoteframe.functions.shipping import ship_package
 from quoteframe.llm.components import components
 from quoteframe.llm.tables import saved, with_row_ids
 
-TABLES = 5
+MISS_RATE = 1e-6
 BLOCK = 512
+BUCKET_ROWS = 2048
+#: More rotations would put each vector into too many buckets; only vectors of very few dimensions would need them.
+MOST_ROTATIONS = 4
 
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
@@ -38,23 +46,58 @@ def _hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(size)
 
 
-def bucket_keys(vectors: np.ndarray) -> np.ndarray:
-    """The buckets of each vector (rows): four for each table, as integers."""
-    size = max(2, 1 << (vectors.shape[1] - 1).bit_length())
+def _padded_size(dims: int) -> int:
+    return max(2, 1 << (dims - 1).bit_length())
+
+
+def _nearest_axes(vectors: np.ndarray, flips: np.ndarray) -> np.ndarray:
+    """The two nearest signed axes of each vector (rows, filled up with zeros) after one rotation."""
+    for flip in flips:
+        vectors = _hadamard(vectors * flip)
+    axes = np.argpartition(-np.abs(vectors), 1, axis=1)[:, :2]
+    return 2 * axes + (np.take_along_axis(vectors, axes, axis=1) > 0)
+
+
+@lru_cache
+def _meeting_chance(dims: int, threshold: float, pairs: int = 2000) -> float:
+    """How often two vectors at the threshold share one of their two nearest axes, from made pairs."""
+    rng, size = np.random.default_rng(dims), _padded_size(dims)
+    one, other = np.zeros((2, pairs, size))
+    one[:, :dims], other[:, :dims] = rng.normal(size=(2, pairs, dims))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-300)
+    other = threshold * one + math.sqrt(max(0.0, 1 - threshold**2)) * other
+    flips = rng.choice([-1.0, 1.0], (3, size))
+    return (_nearest_axes(one, flips)[:, :, None] == _nearest_axes(other, flips)[:, None, :]).any(axis=(1, 2)).mean()
+
+
+def hash_shape(dims: int, threshold: float, rows: int, bucket_rows: int = BUCKET_ROWS) -> tuple[int, int]:
+    """Rotations per bucket and number of tables for ``rows`` vectors.
+
+    An average bucket holds ``bucket_rows`` vectors at most, as far as
+    ``MOST_ROTATIONS`` allows.
+    """
+    rotations = 2
+    while rotations < MOST_ROTATIONS and rows > bucket_rows * _padded_size(dims) ** rotations:
+        rotations += 1
+    missed = 1 - min(_meeting_chance(dims, threshold) ** rotations, 1 - MISS_RATE)
+    return rotations, math.ceil(math.log(MISS_RATE) / math.log(missed))
+
+
+def bucket_keys(vectors: np.ndarray, rotations: int, tables: int) -> np.ndarray:
+    """The buckets of each vector (rows) as integers: for each table, one per choice among the near axes."""
+    size = _padded_size(vectors.shape[1])
     padded = np.zeros((len(vectors), size))
     padded[:, : vectors.shape[1]] = vectors
-    signs = np.random.default_rng(size).choice([-1.0, 1.0], (TABLES, 2, 3, size))
-    keys = np.empty((len(vectors), TABLES, 2, 2), dtype=np.int64)
-    for t in range(TABLES):
-        nearest = []
-        for rotation in signs[t]:
-            x = padded
-            for flip in rotation:
-                x = _hadamard(x * flip)
-            axes = np.argpartition(-np.abs(x), 1, axis=1)[:, :2]
-            nearest.append(2 * axes + (np.take_along_axis(x, axes, axis=1) > 0))
-        keys[:, t] = (t * 2 * size + nearest[0][:, :, None]) * 2 * size + nearest[1][:, None, :]
-    return keys.reshape(len(vectors), -1)
+    signs = np.random.default_rng(size).choice([-1.0, 1.0], (tables, rotations, 3, size))
+    keys = []
+    for t in range(tables):
+        own = np.full((len(vectors), 1), t, dtype=np.int64)
+        for flips in signs[t]:
+            own = (own[:, :, None] * 2 * size + _nearest_axes(padded, flips)[:, None, :]).reshape(len(vectors), -1)
+        keys.append(own)
+    return np.concatenate(keys, axis=1)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -64,15 +107,21 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def _buckets(vectors: pa.Array) -> pa.Array:
-    offsets = vectors.offsets.to_numpy()
-    flat, starts, dims = vectors.values.to_numpy(), offsets[:-1], np.diff(offsets)
-    out = np.empty((len(dims), TABLES * 4), dtype=np.int64)
-    for d in np.unique(dims):
-        rows = np.nonzero(dims == d)[0]
-        out[rows] = bucket_keys(_unit(flat[starts[rows][:, None] + np.arange(d)]))
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(out) + 1, dtype=np.int32) * out.shape[1]), pa.array(out.ravel()))
+def _bucketing(threshold: float, rows: int, bucket_rows: int):
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def buckets(vectors: pa.Array) -> pa.Array:
+        offsets = vectors.offsets.to_numpy()
+        flat, starts, dims = vectors.values.to_numpy(), offsets[:-1], np.diff(offsets)
+        out = [np.zeros(0, dtype=np.int64)] * len(dims)
+        for d in np.unique(dims):
+            of_size = np.nonzero(dims == d)[0]
+            keys = bucket_keys(_unit(flat[starts[of_size][:, None] + np.arange(d)]), *hash_shape(int(d), threshold, rows, bucket_rows))
+            for row, own in zip(of_size, keys):
+                out[row] = own
+        ends = np.cumsum([0, *map(len, out)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *out])))
+
+    return buckets
 
 
 def _reached(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
@@ -88,7 +137,7 @@ def _reached(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
         label = least
 
 
-def _comparison(threshold: float):
+def _comparison(threshold: float, rows: int, bucket_rows: int):
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         """Links between the rows of one block or of two: for each vector its new links and a vector that they reach.
 
@@ -97,7 +146,7 @@ def _comparison(threshold: float):
         buckets is counted in the first.
         """
         x = _unit(np.stack(cell["vector"].to_numpy()))
-        keys, at = bucket_keys(x), cell["bucket"].to_numpy()
+        keys, at = bucket_keys(x, *hash_shape(x.shape[1], threshold, rows, bucket_rows)), cell["bucket"].to_numpy()
         node, side, weight = (cell[c].to_numpy() for c in ("node", "side", "weight"))
         group = cell.groupby(["label", "bucket"], sort=False).ngroup().to_numpy()
         near = (x @ x.T >= threshold) & (group[:, None] == group[None, :]) & ((side[:, None] == 0) | (side[:, None] != side[None, :]))
@@ -115,7 +164,7 @@ def _comparison(threshold: float):
     return compare
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
     Vectors are linked if their labels are equal and their cosine is at least
@@ -124,6 +173,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec
     vectors of different length. ``n_links`` counts the other rows linked
     directly, repeated rows included; ``component_id`` is the smallest id that
     links reach; ``kept`` marks the row that stays. Other columns are not read.
+    ``bucket_rows`` is how many vectors an average bucket may hold.
     """
     ship_package(vectors.sparkSession)
     rows = with_row_ids(
@@ -138,7 +188,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec
             F.min("row").alias("node"), F.min(order).alias("first"), F.count("*").alias("weight"), F.any_value("vector").alias("vector"), F.any_value("label").alias("label")
         ), "distinct-vectors",
     )
-    placed = saved(nodes.select("node", "label", F.size("vector").alias("dims"), F.explode(_buckets("vector")).alias("bucket")), "vector-buckets")
+    hashing = (threshold, nodes.count(), bucket_rows)
+    placed = saved(nodes.select("node", "label", F.size("vector").alias("dims"), F.explode(_bucketing(*hashing)("vector")).alias("bucket")), "vector-buckets")
     full = saved(placed.groupBy("label", "dims", "bucket").agg(F.count("*").alias("n")).where("n > 1"), "full-buckets")
     met = saved(placed.join(full, ["label", "dims", "bucket"]), "met-vectors")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
@@ -152,7 +203,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec
         .otherwise(F.xxhash64("label", "bucket", F.least("own", "other"), F.greatest("own", "other"))).alias("cell"),
     )
     filled = met.join(nodes.select("node", "weight", "vector"), "node")
-    found = saved(filled.groupBy("dims", "cell").applyInPandas(_comparison(threshold), "node long, links long, reaches long"), "vector-links")
+    found = saved(filled.groupBy("dims", "cell").applyInPandas(_comparison(*hashing), "node long, links long, reaches long"), "vector-links")
     grouped = components(found.select(F.col("node").alias("a"), F.col("reaches").alias("b")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     joined = nodes.drop("vector").join(counts, "node", "left").join(grouped, "node", "left")

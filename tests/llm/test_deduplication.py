@@ -13,7 +13,7 @@ from quoteframe.llm.minhash_dedup import drop_near_duplicates, near_duplicates
 from quoteframe.llm.personal_data import redact_personal_data
 from quoteframe.llm.repeated_passages import remove_repeats
 from quoteframe.llm.tables import saved
-from quoteframe.llm.vector_dedup import near_vectors
+from quoteframe.llm.vector_dedup import bucket_keys, hash_shape, near_vectors
 
 SCHEMA = "doc_id long, text string, row long, hash string"
 
@@ -151,6 +151,36 @@ def test_near_vectors_count_links_of_usable_vectors(spark):
     assert got == {i: (3, 0, i == 0) for i in range(4)} | {i: (0, i, True) for i in range(4, 11)}
 
 
+@pytest.mark.parametrize("bucket_rows", [2048, 1])
+def test_near_vectors_match_brute_force(spark, bucket_rows):
+    """Families of vectors around the threshold; small buckets take the most rotations."""
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(150, 16))
+    x = np.concatenate([centres + spread * rng.normal(size=centres.shape) for spread in (0, 0.1, 0.14, 0.18, 0.22)]).astype(np.float32)
+    labels = np.arange(len(x)) % 150 % 3
+    unit = x / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(x), dtype=bool)
+    assert 300 < linked.sum() / 2 < 1000
+    reached = np.arange(len(x))
+    for _ in x:
+        reached = np.minimum(reached, np.where(linked, reached, len(x)).min(axis=1))
+    rows = [(i, v.tolist(), int(g)) for i, (v, g) in enumerate(zip(x, labels))]
+    got = near_vectors(_stored(spark, rows, "vec_id long, embedding array<float>, label int"), bucket_rows=bucket_rows).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (n, c) for i, (n, c) in enumerate(zip(linked.sum(axis=1).tolist(), reached.tolist()))}
+
+
+def test_buckets_grow_far_slower_than_the_table():
+    """In 16 dimensions rotations overlap somewhat, so buckets still grow: 2.7 times for 16 times the vectors."""
+    x = np.random.default_rng(9).normal(size=(64_000, 16))
+    partners = {}
+    for n in (4_000, 64_000):
+        counts = np.unique(bucket_keys(x[:n], *hash_shape(16, 0.98, n, bucket_rows=16)), return_counts=True)[1]
+        partners[n] = (counts**2).sum() / counts.sum()
+    assert hash_shape(16, 0.98, 4_000, 16)[0] == 2 and hash_shape(16, 0.98, 64_000, 16)[0] == 3
+    assert partners[64_000] < 4 * partners[4_000]
+    assert hash_shape(64, 0.98, 100_000) == (2, 5)
+
+
 def test_empty_tables(spark):
     empty = _stored(spark, [])
     assert exact_groups(empty).count() == near_duplicates(empty).count() == remove_repeats(empty).count() == 0
