@@ -471,13 +471,14 @@ def publish_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streams
 
-PAYLOAD_FILE = "quote_payloads.parquet"
+# As a pattern, the path fits a single file as well as a folder of files.
+PAYLOAD_TABLE = "quote_payloads.[p]arquet"
 
 
 def _payload_stream(spark: SparkSession, base_dir: str):
     from quoteframe.streaming import payload_stream as PS
 
-    return PS.read_payload_stream(spark, base_dir, glob=PAYLOAD_FILE)
+    return PS.read_payload_stream(spark, f"{base_dir}/{PAYLOAD_TABLE}")
 
 
 def incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
