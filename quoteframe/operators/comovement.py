@@ -132,7 +132,8 @@ def similar_price_courses(prices: DataFrame, length: int = 60, later: int = 7, p
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("symbol", ignore_index=True)
         wanted = group[group["days"].isna()]
-        out = [pd.DataFrame({"symbol": [], "peer": [], "similarity": [], "end_day": [], "later_return": []})]
+        # Without a type, empty columns hold floats, which Arrow does not take for strings.
+        out = [pd.DataFrame({"symbol": [], "peer": [], "similarity": [], "end_day": [], "later_return": []}, dtype=object)]
         if len(wanted):
             shapes, symbols = _shapes(np.stack(wanted["series"].to_list())), wanted["symbol"].to_numpy()
             for peer in group[group["days"].notna()].itertuples():

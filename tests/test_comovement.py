@@ -85,3 +85,8 @@ def test_similar_courses_equal_those_of_a_plain_search(prices, closes, block_sym
 
 def test_no_prices_give_no_partners(prices):
     assert correlated_symbols(prices.limit(0)).collect() == similar_price_courses(prices.limit(0)).collect() == []
+
+
+def test_a_latest_course_without_any_past_course_has_no_partners(spark):
+    rows = [(DAY + dt.timedelta(days=i), "AB", float(1 + i % 7)) for i in range(62)]
+    assert similar_price_courses(spark.createDataFrame(rows, "date date, symbol string, close double")).collect() == []
