@@ -322,3 +322,20 @@ def test_interval_runs_keep_gaps_and_upsert_all_three_values(spark, data_root):
     expected = intervals.forecast_intervals([np.r_[closes[:-1], np.nan]])[0]
     assert [r.date for r in rows] == [days[-1] + dt.timedelta(days=k) for k in range(1, 8)]
     assert [tuple(r)[2:5] for r in rows] == [pytest.approx(tuple(e)) for e in expected]
+
+
+def test_forecast_runs_parse_each_payload_once(spark, data_root):
+    payloads = spark.read.schema(schemas.QUOTE_PAYLOADS).parquet(f"{data_root}/sf0.001/quote_payloads.parquet")
+    for gaps in (False, True):
+        plan = FC.run_inputs(P.decode_fetches(payloads), gaps=gaps)._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Filter" in line.split("(")[0] and "from_json" in line]
+
+
+def test_a_series_leaves_the_fit_as_soon_as_it_has_settled(monkeypatch):
+    rng = np.random.default_rng(8)
+    series = [100 + rng.normal(size=60).cumsum() for _ in range(50)]
+    alone = [arima.fit_closes([s])[1][0] for s in series]
+    sizes, sweep = [], arima._sweep
+    monkeypatch.setattr(arima, "_sweep", lambda r, *rest: sizes.append(len(r)) or sweep(r, *rest))
+    assert arima.fit_closes(series)[1] == pytest.approx(np.array(alone), abs=1e-6)
+    assert sizes[0] == 50 and sizes[-1] < 25
