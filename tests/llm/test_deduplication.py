@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from quoteframe.llm import repeated_passages
+from quoteframe.llm import minhash_dedup, repeated_passages
 from quoteframe.llm.exact_dedup import drop_exact_copies, exact_groups
 from quoteframe.llm.minhash_dedup import drop_near_duplicates, near_duplicates
 from quoteframe.llm.personal_data import redact_personal_data
@@ -73,6 +73,28 @@ def test_short_texts_that_share_most_words_match_brute_force(spark):
     _assert_near_groups(spark, texts)
 
 
+def test_near_copies_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
+    rng = random.Random(5)
+    base, texts = [f"w{i}" for i in range(150)], []
+    for _ in range(1500):
+        words = base.copy()
+        for _ in range(rng.randrange(6)):
+            words[rng.randrange(len(words))] = f"own{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    usual, compared = minhash_dedup._confirmed, []
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return usual(pairs, *rest)
+
+    monkeypatch.setattr(minhash_dedup, "_confirmed", counted)
+    got = near_duplicates(_stored(spark, [(i, t, 0, "") for i, t in enumerate(texts)]), width=3, percent=85).collect()
+    # At most four changed words leave a text linked with the one that all come from.
+    close = [i for i, t in enumerate(texts) if t.count("own") <= 4]
+    assert {r.component_id for r in got if r.doc_id in close} == {min(r.component_id for r in got if r.doc_id in close)}
+    assert sum(compared) < 4 * len(texts), compared
+
+
 def _assert_near_groups(spark, texts):
     """Groups of texts that share 85 % of their three-word shingles, against all pairs."""
     sets = []
